@@ -28,7 +28,7 @@ def parse_date(c: Column | str, formats: list[str], guards: list[str] | None = N
     s = strip_spaces(c)
     tries = []
     for i, fmt in enumerate(formats):
-        parsed = F.try_to_date(s, F.lit(fmt))
+        parsed = F.try_to_date(s, fmt)
         if guards and guards[i]:
             parsed = F.when(s.rlike(guards[i]), parsed)
         tries.append(parsed)
