@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starweave.queries import job
 from starweave.plans import flights as fl
 from starweave.session import job_dir
 
@@ -12,87 +13,108 @@ def _star(spark: SparkSession, base: str) -> fl.FlightStar:
     return fl.build_star(fl.read_flight_records(spark, base))
 
 
+@job
 def flights_clean_records(spark: SparkSession, base: str) -> DataFrame:
     return fl.clean_flights(fl.read_flight_records(spark, base))
 
 
+@job
 def flights_load_audit(spark: SparkSession, base: str) -> DataFrame:
     return fl.load_audit(fl.tag_skip_reason(fl.clean_flights(fl.read_flight_records(spark, base))))
 
 
+@job
 def flights_error_sample(spark: SparkSession, base: str) -> DataFrame:
     return fl.error_sample(fl.tag_skip_reason(fl.clean_flights(fl.read_flight_records(spark, base))))
 
 
+@job
 def flight_column_rule_violations(spark: SparkSession, base: str) -> DataFrame:
     clean = fl.clean_flights(fl.read_flight_records(spark, base), keep_raw_price=True)
     return fl.column_rule_violations(clean)
 
 
+@job
 def airline_dimension(spark: SparkSession, base: str) -> DataFrame:
     return _star(spark, base).airline
 
 
+@job
 def passenger_dimension(spark: SparkSession, base: str) -> DataFrame:
     return _star(spark, base).passenger
 
 
+@job
 def airport_dimension(spark: SparkSession, base: str) -> DataFrame:
     return _star(spark, base).airport
 
 
+@job
 def flight_date_dimension(spark: SparkSession, base: str) -> DataFrame:
     return _star(spark, base).dates
 
 
+@job
 def flights_star_load(spark: SparkSession, base: str) -> DataFrame:
     out = job_dir(spark, "flights_star", base)
     return fl.load_star(spark, fl.read_flight_records(spark, base), out)["fact_flights"]
 
 
+@job
 def flights_total(spark: SparkSession, base: str) -> DataFrame:
     return fl.total_flights(_star(spark, base))
 
 
+@job
 def top_airlines(spark: SparkSession, base: str) -> DataFrame:
     return fl.top_airlines(_star(spark, base))
 
 
+@job
 def passenger_gender_counts(spark: SparkSession, base: str) -> DataFrame:
     return fl.passenger_gender_counts(_star(spark, base))
 
 
+@job
 def top_destinations(spark: SparkSession, base: str) -> DataFrame:
     return fl.top_destinations(_star(spark, base))
 
 
+@job
 def flights_by_status(spark: SparkSession, base: str) -> DataFrame:
     return fl.flights_by_status(_star(spark, base))
 
 
+@job
 def flights_by_month(spark: SparkSession, base: str) -> DataFrame:
     return fl.flights_by_month(_star(spark, base))
 
 
+@job
 def route_flight_counts(spark: SparkSession, base: str) -> DataFrame:
     return fl.route_flight_counts(_star(spark, base))
 
 
+@job
 def revenue_by_airline_month(spark: SparkSession, base: str) -> DataFrame:
     return fl.revenue_by_airline_month(_star(spark, base))
 
 
+@job
 def airline_punctuality_band(spark: SparkSession, base: str) -> DataFrame:
     return fl.airline_punctuality_band(_star(spark, base))
 
 
+@job
 def revenue_delay_trend(spark: SparkSession, base: str) -> DataFrame:
     return fl.revenue_delay_trend(_star(spark, base))
 
 
+@job
 def airline_delay_ranking(spark: SparkSession, base: str) -> DataFrame:
     return fl.airline_delay_ranking(_star(spark, base))
 
 
+@job
 def airline_kpi_summary(spark: SparkSession, base: str) -> DataFrame:
     return fl.airline_kpi_summary(_star(spark, base))

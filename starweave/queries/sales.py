@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starweave.queries import job
 from starweave.plans import sales as sl
 from starweave.session import job_dir
 
@@ -13,74 +14,91 @@ def _star(spark: SparkSession, base: str) -> sl.SalesStar:
     return sl.build_star(spark, db, wb)
 
 
+@job
 def sales_sources_union(spark: SparkSession, base: str) -> DataFrame:
     return sl.sources_union(*sl.read_sources(spark, base))
 
 
+@job
 def sales_customer_dimension(spark: SparkSession, base: str) -> DataFrame:
     return _star(spark, base).customer
 
 
+@job
 def sales_product_dimension(spark: SparkSession, base: str) -> DataFrame:
     return _star(spark, base).product
 
 
+@job
 def sales_star_load(spark: SparkSession, base: str) -> DataFrame:
     db, wb = sl.read_sources(spark, base)
     return sl.load_star(spark, db, wb, job_dir(spark, "sales_star", base))["fact_sales"]
 
 
+@job
 def sales_rejected_lines(spark: SparkSession, base: str) -> DataFrame:
     return sl.rejected_lines(_star(spark, base))
 
 
+@job
 def sales_reconcile_totals(spark: SparkSession, base: str) -> DataFrame:
     return sl.reconcile_totals(_star(spark, base))
 
 
+@job
 def sales_duplicate_dimension_keys(spark: SparkSession, base: str) -> DataFrame:
     return sl.duplicate_dimension_keys(_star(spark, base))
 
 
+@job
 def sales_star_join(spark: SparkSession, base: str) -> DataFrame:
     star = _star(spark, base)
     return sl.star_join(sl.fact_table(star), star.calendar, star.customer, star.product)
 
 
+@job
 def sales_cube_totals(spark: SparkSession, base: str) -> DataFrame:
     star = _star(spark, base)
     return sl.cube_totals(sl.keyed_lines(star))
 
 
+@job
 def sales_rollup_calendar(spark: SparkSession, base: str) -> DataFrame:
     return sl.rollup_calendar(sl.cube_rows(_star(spark, base)))
 
 
+@job
 def sales_rollup_product(spark: SparkSession, base: str) -> DataFrame:
     return sl.rollup_product(sl.cube_rows(_star(spark, base)))
 
 
+@job
 def sales_rollup_customer(spark: SparkSession, base: str) -> DataFrame:
     return sl.rollup_customer(sl.cube_rows(_star(spark, base)))
 
 
+@job
 def sales_cube_cross(spark: SparkSession, base: str) -> DataFrame:
     return sl.cube_cross(sl.cube_rows(_star(spark, base)))
 
 
+@job
 def sales_drill_down(spark: SparkSession, base: str) -> DataFrame:
     return sl.drill_down_month(sl.cube_rows(_star(spark, base)), 2024, "March")
 
 
+@job
 def sales_dimension_members(spark: SparkSession, base: str) -> DataFrame:
     return sl.dimension_members(_star(spark, base))
 
 
+@job
 def sales_cube_summary(spark: SparkSession, base: str) -> DataFrame:
     path = job_dir(spark, "sales_cube_summary", base)
     return sl.store_cube_summary(spark, sl.cube_rows(_star(spark, base)), path)
 
 
+@job
 def calendar_insert_missing(spark: SparkSession, base: str) -> DataFrame:
     star = _star(spark, base)
     path = job_dir(spark, "sales_calendar", base)

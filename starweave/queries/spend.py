@@ -4,31 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starweave.queries import job
 from starweave.plans import catalogue as ct
 from starweave.plans import spend as sp
 from starweave.session import job_dir
 
 
+@job
 def spend_clean(spark: SparkSession, base: str) -> DataFrame:
     path = job_dir(spark, "spend_clean_csv", base)
     return sp.clean_and_export(spark, sp.read_spend_records(spark, base), path)
 
 
+@job
 def spend_mean_by_city(spark: SparkSession, base: str) -> DataFrame:
     return sp.mean_by_city(sp.clean_spend(sp.read_spend_records(spark, base)))
 
 
+@job
 def spend_city_gender_pivot(spark: SparkSession, base: str) -> DataFrame:
     return sp.city_gender_pivot(sp.clean_spend(sp.read_spend_records(spark, base)))
 
 
+@job
 def catalogue_clean(spark: SparkSession, base: str) -> DataFrame:
     return ct.clean_listings(ct.read_watch_listings(spark, base))
 
 
+@job
 def catalogue_kpis(spark: SparkSession, base: str) -> DataFrame:
     return ct.catalogue_kpis(ct.clean_listings(ct.read_watch_listings(spark, base)))
 
 
+@job
 def brand_dominance(spark: SparkSession, base: str) -> DataFrame:
     return ct.brand_dominance(ct.clean_listings(ct.read_watch_listings(spark, base)))

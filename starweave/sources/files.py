@@ -55,6 +55,6 @@ def write_run_export(df: DataFrame, base: str, key: str, value: str, run: str,
     return path
 
 
-def row_count(df: DataFrame) -> DataFrame:
+def count_rows(df: DataFrame) -> DataFrame:
     """One-row count; on Parquet Spark answers from footers without reading columns."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
