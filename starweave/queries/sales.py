@@ -104,3 +104,17 @@ def calendar_insert_missing(spark: SparkSession, base: str) -> DataFrame:
     path = job_dir(spark, "sales_calendar", base)
     sl.store_calendar(spark, path)
     return sl.insert_missing_dates(spark, star.union, path)
+
+
+# Declared column types of the exported fact table (None: the driver's defaults).
+FACT_DB_TYPES = None
+
+
+@job
+def sales_fact_db_export(spark: SparkSession, base: str) -> DataFrame:
+    from starweave.sources.jdbc import derby_url, read_in_ranges, replace_rows
+    db, wb = sl.read_sources(spark, base)
+    stored = sl.load_star(spark, db, wb, job_dir(spark, "sales_star", base))
+    url = derby_url(f"{job_dir(spark, 'sales_db', base)}/warehouse")
+    replace_rows(stored["fact_sales"], url, "FACT_SALES", FACT_DB_TYPES)
+    return read_in_ranges(spark, url, "FACT_SALES", "sale_sk", slices=4)

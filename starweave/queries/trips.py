@@ -128,3 +128,28 @@ def payment_predictions(spark: SparkSession, base: str) -> DataFrame:
     kept = _kept(spark, base)
     model = _payment_model(spark, base, md.payment_training_set(kept))
     return md.payment_predictions(model, md.scoring_rows(kept))
+
+
+@job
+def trips_models_end_to_end(spark: SparkSession, base: str) -> DataFrame:
+    """The whole trip job: store the day-split table, publish the demand view,
+    train, evaluate and apply both models, publish the prediction views.
+
+    Returns the evaluation metrics of both models as (model, metric, value).
+    Published temporary views: ``trip_demand``, ``fare_predictions``,
+    ``payment_predictions``.
+    """
+    stored = _stored(spark, base)
+    tp.demand_by_day_hour(stored).createOrReplaceTempView("trip_demand")
+    fare_rows = md.fare_training_set(stored).checkpoint(eager=True)
+    pay_rows = md.payment_training_set(stored).checkpoint(eager=True)
+    fare = _fare_model(spark, base, fare_rows)
+    pay = _payment_model(spark, base, pay_rows)
+    fare_eval = md.fare_metrics(md.predict_fare(fare, fare_rows.where(F.col("is_eval"))))
+    pay_eval = md.payment_metrics(md.predict_payment(pay, pay_rows.where(F.col("is_eval"))))
+    scoring = md.scoring_rows(stored)
+    md.fare_predictions(fare, scoring).createOrReplaceTempView("fare_predictions")
+    md.payment_predictions(pay, scoring).createOrReplaceTempView("payment_predictions")
+    fare_long = fare_eval.unpivot([], fare_eval.columns, "metric", "value").withColumn("model", F.lit("fare"))
+    pay_long = pay_eval.unpivot([], pay_eval.columns, "metric", "value").withColumn("model", F.lit("payment"))
+    return fare_long.unionByName(pay_long).select("model", "metric", F.col("value").cast("double"))
