@@ -2,9 +2,10 @@
 
 ``row_number()`` over an unpartitioned window pulls every row into one task,
 and ``monotonically_increasing_id()`` leaves gaps.  Instead the rows are
-range-partitioned and sorted on the requested order, materialised once in the
-shared checkpoint folder (range bounds come from sampling, so the layout must
-not be recomputed), and numbered as
+range-partitioned and sorted on the requested order, stored once as Parquet in
+the shared checkpoint folder together with their (partition, position) id
+(range bounds come from sampling, so the layout must not be recomputed), and
+numbered as
 
     key = rows in earlier partitions + position inside the partition + 1.
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.session import checkpoint_root
+from starweave.operators.stage import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id(): partition id << 33 | row index
 
@@ -32,17 +33,19 @@ def with_dense_key(df: DataFrame, key: str, order: list[Column | str],
     (exact repeats); any other tie gets an arbitrary but stable order.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [c if not isinstance(c, str) else F.col(c).asc_nulls_first() for c in order]
+    # The row id records (partition, position) of the sorted layout; storing it
+    # makes the numbering independent of any later recomputation.
     laid_out = (df.repartitionByRange(parts, *sort_cols)
                 .sortWithinPartitions(*sort_cols)
-                .checkpoint(eager=True))
-    tagged = laid_out.withColumn("_sw_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumns({
+                .withColumn("_sw_mid", F.monotonically_increasing_id()))
+    stored = materialize(laid_out, "keys")
+    tagged = stored.withColumns({
         "_sw_part": F.shiftright(F.col("_sw_mid"), _LOCAL_BITS),
         "_sw_pos": F.col("_sw_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
     })
+    # Reads only the id column of the stored table.
     counts = tagged.groupBy("_sw_part").agg(F.count(F.lit(1)).alias("_sw_n"))
     # One row per partition: the running total is small by construction.
     running = Window.orderBy("_sw_part").rowsBetween(Window.unboundedPreceding, -1)

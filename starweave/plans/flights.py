@@ -31,6 +31,7 @@ from starweave.operators.quality import (
     Rule, first_failure, fits_decimal, max_length, reason_counts, required, rule_violations,
 )
 from starweave.operators.relational import top_k
+from starweave.operators.stage import materialize as stage
 from starweave.sources.files import read_table, write_parquet
 
 # Raw text columns that are stripped and whose placeholder tokens become null.
@@ -225,12 +226,13 @@ class FlightStar:
 def build_star(raw: DataFrame, materialize: bool = True) -> FlightStar:
     """Clean and validate once; dimensions derive from the loaded rows.
 
-    With ``materialize`` the validated rows are checkpointed in the shared
-    folder, so each dimension and the fact read them instead of recleaning.
+    With ``materialize`` the validated rows are stored once as Parquet in the
+    shared folder, so each dimension and the fact read the columns they need
+    instead of recleaning the raw rows.
     """
     tagged = tag_skip_reason(clean_flights(raw))
     if materialize:
-        tagged = tagged.checkpoint(eager=True)
+        tagged = stage(tagged, "flights-validated")
     return FlightStar(tagged)
 
 
@@ -248,7 +250,7 @@ def fact_table(star: FlightStar) -> DataFrame:
                                    F.col("airport_sk").alias("destination_airport_sk")),
                     "destination_airport")
               .withColumn("date_sk", date_key(F.to_date("departure_ts"))))
-    numbered = with_dense_key(joined, "flight_sk", [F.col("record_id").asc()])
+    numbered = with_dense_key(joined.select(*FACT_COLUMNS[1:]), "flight_sk", [F.col("record_id").asc()])
     return numbered.select(*FACT_COLUMNS)
 
 

@@ -27,6 +27,7 @@ from starweave.operators.keys import with_dense_key
 from starweave.operators.olap import attribute_members, cube_measures, drill_down, hierarchy_rollup
 from starweave.operators.quality import duplicate_keys, first_failure
 from starweave.operators.relational import union_all
+from starweave.operators.stage import materialize as stage
 from starweave.sources.files import read_table, write_parquet
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "customer_segment"]
@@ -144,10 +145,10 @@ class SalesStar:
 
 
 def build_star(spark: SparkSession, db: DataFrame, wb: DataFrame, materialize: bool = True) -> SalesStar:
-    """Map and union the sources once (checkpointed), then derive the star lazily."""
+    """Map and union the sources once (stored in the shared folder), then derive the star lazily."""
     union = sources_union(db, wb)
     if materialize:
-        union = union.checkpoint(eager=True)
+        union = stage(union, "sales-union")
     return SalesStar(spark, union)
 
 
@@ -338,6 +339,6 @@ def insert_missing_dates(spark: SparkSession, union: DataFrame, path: str) -> Da
     Running it again on its own output appends nothing.
     """
     current = spark.read.parquet(path)
-    missing = missing_calendar_rows(current, union, "sale_date").checkpoint(eager=True)
+    missing = stage(missing_calendar_rows(current, union, "sale_date"), "calendar-missing")
     write_parquet(missing, path, mode="append")
     return spark.read.parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.queries import job
+from starweave.operators.stage import materialize
 from starweave.plans import models as md
 from starweave.plans import trips as tp
 from starweave.session import job_dir
@@ -83,7 +84,7 @@ def _payment_model(spark: SparkSession, base: str, training: DataFrame):
 
 @job
 def fare_model_train(spark: SparkSession, base: str) -> DataFrame:
-    training = md.fare_training_set(_kept(spark, base)).checkpoint(eager=True)
+    training = materialize(md.fare_training_set(_kept(spark, base)), "fare-training")
     model = _fare_model(spark, base, training)
     r2 = md.fare_metrics(md.predict_fare(model, training.where(F.col("is_eval")))).select("r2_score")
     counts = training.agg(F.count_if(~F.col("is_eval")).alias("training_rows"),
@@ -93,7 +94,7 @@ def fare_model_train(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def payment_model_train(spark: SparkSession, base: str) -> DataFrame:
-    training = md.payment_training_set(_kept(spark, base)).checkpoint(eager=True)
+    training = materialize(md.payment_training_set(_kept(spark, base)), "payment-training")
     model = _payment_model(spark, base, training)
     auc = md.roc_auc(md.predict_payment(model, training.where(F.col("is_eval"))),
                      "is_credit_card", "probability")
@@ -104,14 +105,14 @@ def payment_model_train(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def fare_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
-    training = md.fare_training_set(_kept(spark, base)).checkpoint(eager=True)
+    training = materialize(md.fare_training_set(_kept(spark, base)), "fare-training")
     model = _fare_model(spark, base, training)
     return md.fare_metrics(md.predict_fare(model, training.where(F.col("is_eval"))))
 
 
 @job
 def payment_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
-    training = md.payment_training_set(_kept(spark, base)).checkpoint(eager=True)
+    training = materialize(md.payment_training_set(_kept(spark, base)), "payment-training")
     model = _payment_model(spark, base, training)
     return md.payment_metrics(md.predict_payment(model, training.where(F.col("is_eval"))))
 
@@ -141,8 +142,8 @@ def trips_models_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     """
     stored = _stored(spark, base)
     tp.demand_by_day_hour(stored).createOrReplaceTempView("trip_demand")
-    fare_rows = md.fare_training_set(stored).checkpoint(eager=True)
-    pay_rows = md.payment_training_set(stored).checkpoint(eager=True)
+    fare_rows = materialize(md.fare_training_set(stored), "fare-training")
+    pay_rows = materialize(md.payment_training_set(stored), "payment-training")
     fare = _fare_model(spark, base, fare_rows)
     pay = _payment_model(spark, base, pay_rows)
     fare_eval = md.fare_metrics(md.predict_fare(fare, fare_rows.where(F.col("is_eval"))))
