@@ -55,3 +55,51 @@ def join_role(rows: DataFrame, dim: DataFrame, dim_key: str, dim_value: str,
 def insert_if_absent(new: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``new`` whose key the target lacks (a left anti join)."""
     return new.join(target.select(*keys).distinct(), keys, "left_anti")
+
+
+# How many of the most frequent keys are treated as hot, and over how many
+# salt values each hot key's rows are spread.
+HOT_KEYS = 64
+SALTS = 32
+
+
+def hot_keys(df: DataFrame, keys: str | list[str], limit: int = HOT_KEYS) -> DataFrame:
+    """The ``limit`` most frequent key values of ``df`` (at most ``limit`` rows).
+
+    Counting is a partial-then-final aggregate, so even a key holding a third
+    of the rows is counted on the map side; the top-k keeps ``limit`` rows per
+    task and merges them.
+    """
+    on = [keys] if isinstance(keys, str) else list(keys)
+    counts = df.where(F.greatest(*[F.col(k).isNotNull() for k in on]) if len(on) > 1
+                      else F.col(on[0]).isNotNull()).groupBy(*on).agg(F.count(F.lit(1)).alias("_sw_n"))
+    return counts.orderBy(F.col("_sw_n").desc(), *on).limit(limit).select(*on)
+
+
+def salted_join(large: DataFrame, keyed: DataFrame, keys: str | list[str], hot: DataFrame,
+                how: str = "inner", salts: int = SALTS) -> DataFrame:
+    """Join ``large`` to ``keyed`` (few rows per key), spreading hot keys over ``salts`` tasks.
+
+    Rows of ``large`` whose key is in ``hot`` get a salt from a hash of the
+    whole row (deterministic, so a retried task salts the same way); the
+    partner rows of hot keys are repeated once per salt value.  Other keys
+    keep salt 0.  The hot list is broadcast: it has at most as many rows as
+    it was built with, whatever the data size.
+    """
+    on = [keys] if isinstance(keys, str) else list(keys)
+    flag = F.broadcast(hot.select(*on).withColumn("_sw_hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    salted = (large.join(flag, on, "left")
+              .withColumn("_sw_salt", F.when(F.col("_sw_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+              .drop("_sw_hot"))
+    spread = (keyed.join(flag, on, "left")
+              .withColumn("_sw_salt", F.explode(F.when(F.col("_sw_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                                .otherwise(F.array(F.lit(0)))))
+              .drop("_sw_hot"))
+    return salted.join(spread, on + ["_sw_salt"], how).drop("_sw_salt")
+
+
+def skew_aware_join(large: DataFrame, keyed: DataFrame, keys: str | list[str], how: str = "inner",
+                    limit: int = HOT_KEYS, salts: int = SALTS) -> DataFrame:
+    """``salted_join`` with the hot keys taken from ``large`` itself."""
+    return salted_join(large, keyed, keys, hot_keys(large, keys, limit), how, salts)
