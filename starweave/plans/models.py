@@ -47,11 +47,20 @@ def with_time_features(trips: DataFrame) -> DataFrame:
     })
 
 
+def _months(trips: DataFrame, months: list[int]) -> DataFrame:
+    """Trips picked up in ``months``; on the day-split table the same test on the
+    day column prunes whole day folders before any file is opened."""
+    rows = trips.where(F.month("pickup_datetime").isin(*months))
+    if "pickup_day" in trips.columns:
+        rows = rows.where(F.month("pickup_day").isin(*months))
+    return rows
+
+
 def autumn_rows(trips: DataFrame) -> DataFrame:
     """Autumn trips with a plausible amount and a positive distance."""
     lo, hi = AMOUNT_RANGE
-    return trips.where(F.col("total_amount").between(lo, hi) & (F.col("trip_distance") > 0)
-                       & F.month("pickup_datetime").isin(*AUTUMN_MONTHS))
+    return _months(trips, AUTUMN_MONTHS).where(
+        F.col("total_amount").between(lo, hi) & (F.col("trip_distance") > 0))
 
 
 def fare_training_set(trips: DataFrame) -> DataFrame:
@@ -189,7 +198,7 @@ def scoring_rows(trips: DataFrame, n: int = SCORED_ROWS) -> DataFrame:
 
     No amount or distance filter: outliers and unseen zones are scored too.
     """
-    november = with_time_features(trips.where(F.month("pickup_datetime") == EVAL_MONTH))
+    november = with_time_features(_months(trips, [EVAL_MONTH]))
     return november.orderBy(*SCORING_ORDER).limit(n)
 
 

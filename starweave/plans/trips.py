@@ -158,21 +158,23 @@ def source_fingerprint(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ensure_stored(spark: SparkSession, raw_path: str, table_path: str,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, force: bool = False) -> DataFrame:
     """Store the day-split table unless it already holds this exact source.
 
     A small manifest beside the table records the source's listing; a match
-    means the stored table is current and is read as is.
+    means the stored table is current and is read as is.  ``force`` rewrites
+    the table regardless (a rerun of the load replaces it).
     """
     manifest = f"{table_path.rstrip('/')}_manifest"
     current = [tuple(r) for r in source_fingerprint(spark, raw_path).collect()]
-    try:
-        stored = [tuple(r) for r in spark.read.parquet(manifest).collect()]
-    except Exception as err:  # first run: no manifest yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        stored = []
-    if stored != current:
+    stored = []
+    if not force:
+        try:
+            stored = [tuple(r) for r in spark.read.parquet(manifest).collect()]
+        except Exception as err:  # first run: no manifest yet
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+    if force or stored != current:
         store_partitioned(in_range(spark.read.parquet(raw_path)), table_path, partitions)
         source_fingerprint(spark, raw_path).write.mode("overwrite").parquet(manifest)
     return read_stored(spark, table_path)

@@ -25,15 +25,9 @@ def _stored(spark: SparkSession, base: str) -> DataFrame:
     return tp.ensure_stored(spark, _raw_path(base), job_dir(spark, "trips_by_day", base))
 
 
-def _kept(spark: SparkSession, base: str) -> DataFrame:
-    return tp.in_range(tp.read_taxi_trips(spark, base))
-
-
 @job
 def trips_partitioned_load(spark: SparkSession, base: str) -> DataFrame:
-    path = job_dir(spark, "trips_by_day", base)
-    tp.store_partitioned(_kept(spark, base), path)
-    return tp.read_stored(spark, path)
+    return tp.ensure_stored(spark, _raw_path(base), job_dir(spark, "trips_by_day", base), force=True)
 
 
 @job
@@ -55,7 +49,7 @@ def trips_row_count(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def trips_demand_by_day_hour(spark: SparkSession, base: str) -> DataFrame:
-    return tp.demand_by_day_hour(_kept(spark, base))
+    return tp.demand_by_day_hour(_stored(spark, base))
 
 
 @job
@@ -66,12 +60,12 @@ def trips_partition_backfill(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def fare_training_set(spark: SparkSession, base: str) -> DataFrame:
-    return md.fare_training_set(_kept(spark, base))
+    return md.fare_training_set(_stored(spark, base))
 
 
 @job
 def payment_training_set(spark: SparkSession, base: str) -> DataFrame:
-    return md.payment_training_set(_kept(spark, base))
+    return md.payment_training_set(_stored(spark, base))
 
 
 def _fare_model(spark: SparkSession, base: str, training: DataFrame):
@@ -84,7 +78,7 @@ def _payment_model(spark: SparkSession, base: str, training: DataFrame):
 
 @job
 def fare_model_train(spark: SparkSession, base: str) -> DataFrame:
-    training = materialize(md.fare_training_set(_kept(spark, base)), "fare-training")
+    training = materialize(md.fare_training_set(_stored(spark, base)), "fare-training")
     model = _fare_model(spark, base, training)
     r2 = md.fare_metrics(md.predict_fare(model, training.where(F.col("is_eval")))).select("r2_score")
     counts = training.agg(F.count_if(~F.col("is_eval")).alias("training_rows"),
@@ -94,7 +88,7 @@ def fare_model_train(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def payment_model_train(spark: SparkSession, base: str) -> DataFrame:
-    training = materialize(md.payment_training_set(_kept(spark, base)), "payment-training")
+    training = materialize(md.payment_training_set(_stored(spark, base)), "payment-training")
     model = _payment_model(spark, base, training)
     auc = md.roc_auc(md.predict_payment(model, training.where(F.col("is_eval"))),
                      "is_credit_card", "probability")
@@ -105,28 +99,28 @@ def payment_model_train(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def fare_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
-    training = materialize(md.fare_training_set(_kept(spark, base)), "fare-training")
+    training = materialize(md.fare_training_set(_stored(spark, base)), "fare-training")
     model = _fare_model(spark, base, training)
     return md.fare_metrics(md.predict_fare(model, training.where(F.col("is_eval"))))
 
 
 @job
 def payment_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
-    training = materialize(md.payment_training_set(_kept(spark, base)), "payment-training")
+    training = materialize(md.payment_training_set(_stored(spark, base)), "payment-training")
     model = _payment_model(spark, base, training)
     return md.payment_metrics(md.predict_payment(model, training.where(F.col("is_eval"))))
 
 
 @job
 def fare_predictions(spark: SparkSession, base: str) -> DataFrame:
-    kept = _kept(spark, base)
+    kept = _stored(spark, base)
     model = _fare_model(spark, base, md.fare_training_set(kept))
     return md.fare_predictions(model, md.scoring_rows(kept))
 
 
 @job
 def payment_predictions(spark: SparkSession, base: str) -> DataFrame:
-    kept = _kept(spark, base)
+    kept = _stored(spark, base)
     model = _payment_model(spark, base, md.payment_training_set(kept))
     return md.payment_predictions(model, md.scoring_rows(kept))
 
