@@ -78,3 +78,27 @@ def test_stream_restart_counts_each_file_once(spark, scratch):
         (F.col("s.total_trips") != F.col("b.total_trips"))
         | (F.abs(F.col("s.total_revenue") - F.col("b.total_revenue")) > 1e-6))
     assert diff.count() == 0
+
+
+def test_scan_cost_matches_the_file_listing(spark, scratch):
+    raw_path = os.path.join(tables(), "taxi_trips.parquet")
+    path = os.path.join(scratch, "trips")
+    tp.store_partitioned(tp.in_range(spark.read.parquet(raw_path)), path)
+    cost = {r.layout: r for r in tp.scan_cost(spark, raw_path, path, dt.date(2022, 1, 15)).collect()}
+    folder = os.path.join(path, "pickup_day=2022-01-15")
+    files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert cost["day_split"].files == len(files)
+    assert cost["day_split"].bytes == sum(os.path.getsize(os.path.join(folder, f)) for f in files)
+    raw_files = [raw_path] if os.path.isfile(raw_path) else [
+        os.path.join(raw_path, f) for f in os.listdir(raw_path) if f.endswith(".parquet")]
+    assert cost["raw"].files == len(raw_files)
+    assert cost["raw"].bytes == sum(os.path.getsize(f) for f in raw_files)
+
+
+def test_whole_trip_job_publishes_views(spark):
+    from starweave.queries.trips import trips_models_end_to_end
+    metrics = {(r.model, r.metric): r.value for r in trips_models_end_to_end(spark, tables()).collect()}
+    assert len(metrics) == 11 and 0.5 <= metrics[("payment", "roc_auc")] <= 1
+    assert spark.table("fare_predictions").count() == 1000
+    assert spark.table("payment_predictions").count() == 1000
+    assert spark.table("trip_demand").count() > 0
