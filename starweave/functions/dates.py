@@ -56,3 +56,13 @@ def calendar_parts(d: Column | str) -> dict[str, Column]:
     x = _col(d)
     return {"year": F.year(x).cast("int"), "month": F.month(x).cast("int"),
             "day": F.dayofmonth(x).cast("int")}
+
+
+def utc_stamp_text(ts: Column | str) -> Column:
+    """An instant as ISO-8601 UTC text, e.g. ``2024-01-31T08:05:00Z``."""
+    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
+def run_id(ts: Column | str) -> Column:
+    """A compact run identifier from an instant, e.g. ``20240131T080500``."""
+    return F.date_format(_col(ts), "yyyyMMdd'T'HHmmss")

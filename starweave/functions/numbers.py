@@ -68,3 +68,12 @@ def round_half_up_cents(c: Column | str, precision: int = 18) -> Column:
     """Round a double to cents, half up, as a decimal; NaN becomes null."""
     x = _col(c)
     return F.when(~F.isnan(x), F.round(x, 2).try_cast(f"decimal({precision},2)"))
+
+
+def number_or_default(c: Column | str, as_type: str, default=None) -> Column:
+    """Cast a numeric value (truncating toward zero for integers); NaN and null
+    take ``default``.  Malformed text is not defaulted: it stays null so rule
+    checks can report it."""
+    x = _col(c)
+    value = F.when(~F.isnan(x.cast("double")), x).try_cast(as_type)
+    return value if default is None else F.coalesce(value, F.lit(default).cast(as_type))

@@ -32,6 +32,7 @@ from starweave.operators.quality import (
 )
 from starweave.operators.relational import top_k
 from starweave.operators.stage import materialize as stage
+from starweave.sources.catalog import publish_tables
 from starweave.sources.files import read_table, write_parquet
 
 # Raw text columns that are stripped and whose placeholder tokens become null.
@@ -253,12 +254,14 @@ def fact_table(star: FlightStar) -> DataFrame:
     return numbered.select(*FACT_COLUMNS)
 
 
-def load_star(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def load_star(spark: SparkSession, raw: DataFrame, out_dir: str,
+              database: str | None = None) -> dict[str, DataFrame]:
     """Full refresh of the flight star under ``out_dir``.
 
     Every row is validated before any table is replaced; dimensions are
     written before the fact, then the audit.  Keys restart at 1 and a rerun
-    on the same input writes identical tables.
+    on the same input writes identical tables.  With ``database`` the tables
+    are also published in the catalog under that database.
     """
     star = build_star(raw)
     base = out_dir.rstrip("/")
@@ -276,6 +279,8 @@ def load_star(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, Da
     write_parquet(load_audit(star.tagged), f"{base}/load_audit")
     stored["fact_flights"] = spark.read.parquet(f"{base}/fact_flights")
     stored["load_audit"] = spark.read.parquet(f"{base}/load_audit")
+    if database:
+        publish_tables(spark, database, {name: f"{base}/{name}" for name in stored})
     return stored
 
 

@@ -28,6 +28,7 @@ from starweave.operators.olap import attribute_members, cube_measures, drill_dow
 from starweave.operators.quality import duplicate_keys, first_failure
 from starweave.operators.relational import union_all
 from starweave.operators.stage import materialize as stage
+from starweave.sources.catalog import publish_tables
 from starweave.sources.files import read_table, write_parquet
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "customer_segment"]
@@ -182,11 +183,13 @@ def fact_table(star: SalesStar) -> DataFrame:
     return with_dense_key(keyed, "sale_sk", order).select(*FACT_COLUMNS)
 
 
-def load_star(spark: SparkSession, db: DataFrame, wb: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def load_star(spark: SparkSession, db: DataFrame, wb: DataFrame, out_dir: str,
+              database: str | None = None) -> dict[str, DataFrame]:
     """Full refresh: dimensions first, quarantine, then the fact.
 
-    Each source is read once (the union is checkpointed).  Keys restart at 1
-    and a rerun on the same input writes identical tables.
+    Each source is read once (the union is stored in the shared folder).
+    Keys restart at 1 and a rerun on the same input writes identical tables.
+    With ``database`` the tables are also published in the catalog.
     """
     star = build_star(spark, db, wb)
     base = out_dir.rstrip("/")
@@ -201,6 +204,8 @@ def load_star(spark: SparkSession, db: DataFrame, wb: DataFrame, out_dir: str) -
     write_parquet(fact_table(stored_star), f"{base}/fact_sales")
     stored["rejected_lines"] = spark.read.parquet(f"{base}/rejected_lines")
     stored["fact_sales"] = spark.read.parquet(f"{base}/fact_sales")
+    if database:
+        publish_tables(spark, database, {name: f"{base}/{name}" for name in stored})
     return stored
 
 

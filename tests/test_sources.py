@@ -81,3 +81,19 @@ def test_workbook_reader_types_cells(spark, scratch):
                          StructField("qty", DoubleType())])
     rows = sorted(tuple(r) for r in read_workbook_folder(spark, scratch, schema).collect())
     assert rows == [("branch_a.xlsx", 2, dt.date(2024, 3, 15), "Ana", 2.5), ("branch_a.xlsx", 4, None, None, 7.0)]
+
+
+def test_published_star_is_queryable_by_name(spark, scratch):
+    from starweave.plans import flights as fl
+    stored = fl.load_star(spark, fl.read_flight_records(spark, tables("sf0.001")), scratch, database="flights_mart")
+    n = spark.sql("SELECT count(*) FROM flights_mart.fact_flights").first()[0]
+    assert n == stored["fact_flights"].count()
+    assert spark.sql("SELECT count(*) FROM flights_mart.dim_airline").first()[0] == stored["dim_airline"].count()
+
+
+def test_stamps_and_numeric_defaults(spark):
+    from starweave.functions import number_or_default, run_id, utc_stamp_text
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 31, 8, 5, 0), 2.7, float("nan"))], "ts timestamp, a double, b double")
+    row = df.select(utc_stamp_text("ts"), run_id("ts"), number_or_default("a", "int", 0),
+                    number_or_default("b", "int", 0), number_or_default("b", "double")).first()
+    assert tuple(row) == ("2024-01-31T08:05:00Z", "20240131T080500", 2, 0, None)
