@@ -26,14 +26,13 @@ def fill_constant(df: DataFrame, value, columns: list[str]) -> DataFrame:
 def impute_mean(df: DataFrame, column: str, as_type: str | None = None) -> DataFrame:
     """Replace nulls of ``column`` with the column mean over all rows.
 
-    The mean is a one-row aggregate, broadcast back to every row (a size bound
-    of one row).  ``as_type='int'`` truncates the whole column toward zero after
-    filling, as an integer column would.  A column with no values stays null.
+    The mean is a scalar subquery: a partial-then-final aggregate computed
+    once and used as a constant, with no join.  ``as_type='int'`` truncates
+    the whole column toward zero after filling, as an integer column would.
+    A column with no values stays null.
     """
-    mean = df.agg(F.avg(F.col(column).cast("double")).alias("_sw_mean"))
-    filled = (df.crossJoin(F.broadcast(mean))
-              .withColumn(column, F.coalesce(F.col(column).cast("double"), F.col("_sw_mean")))
-              .drop("_sw_mean"))
+    mean = df.agg(F.avg(F.col(column).cast("double"))).scalar()
+    filled = df.withColumn(column, F.coalesce(F.col(column).cast("double"), mean))
     if as_type:
         filled = filled.withColumn(column, F.col(column).cast(as_type))
     return filled.select(df.columns)

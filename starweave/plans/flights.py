@@ -368,11 +368,9 @@ def airline_delay_ranking(star: FlightStar) -> DataFrame:
 
 def airline_kpi_summary(star: FlightStar) -> DataFrame:
     s = _airline_stats(star)
-    total = star.loaded.agg(F.count(F.lit(1)).alias("_total"))
-    return (s.crossJoin(F.broadcast(total))
-            .select("airline_code", "airline_name", "flights",
-                    (F.col("flights") / F.col("_total")).alias("share"), "revenue", "avg_delay",
-                    punctuality_band(F.col("avg_delay")).alias("band")))
+    total = star.loaded.agg(F.count(F.lit(1))).scalar()
+    return s.select("airline_code", "airline_name", "flights", (F.col("flights") / total).alias("share"),
+                    "revenue", "avg_delay", punctuality_band(F.col("avg_delay")).alias("band"))
 
 
 def revenue_delay_trend(star: FlightStar) -> DataFrame:

@@ -80,10 +80,9 @@ def _payment_model(spark: SparkSession, base: str, training: DataFrame):
 def fare_model_train(spark: SparkSession, base: str) -> DataFrame:
     training = materialize(md.fare_training_set(_stored(spark, base)), "fare-training")
     model = _fare_model(spark, base, training)
-    r2 = md.fare_metrics(md.predict_fare(model, training.where(F.col("is_eval")))).select("r2_score")
-    counts = training.agg(F.count_if(~F.col("is_eval")).alias("training_rows"),
-                          F.count_if(F.col("is_eval")).alias("eval_rows"))
-    return counts.crossJoin(r2.select(F.col("r2_score").alias("r2_eval")))
+    r2 = md.fare_metrics(md.predict_fare(model, training.where(F.col("is_eval")))).select("r2_score").scalar()
+    return training.agg(F.count_if(~F.col("is_eval")).alias("training_rows"),
+                        F.count_if(F.col("is_eval")).alias("eval_rows"), r2.alias("r2_eval"))
 
 
 @job
