@@ -32,13 +32,14 @@ def with_dense_key(df: DataFrame, key: str, order: list[Column | str],
     expressions.  Rows that tie on the whole order must be interchangeable
     (exact repeats); any other tie gets an arbitrary but stable order.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [c if not isinstance(c, str) else F.col(c).asc_nulls_first() for c in order]
-    # The row id records (partition, position) of the sorted layout; storing it
-    # makes the numbering independent of any later recomputation.
-    laid_out = (df.repartitionByRange(parts, *sort_cols)
-                .sortWithinPartitions(*sort_cols)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # (merging neighbours keeps the global order).  The row id records
+    # (partition, position) of the sorted layout; storing it makes the
+    # numbering independent of any later recomputation.
+    ranged = (df.repartitionByRange(num_partitions, *sort_cols) if num_partitions
+              else df.repartitionByRange(*sort_cols))
+    laid_out = (ranged.sortWithinPartitions(*sort_cols)
                 .withColumn("_sw_mid", F.monotonically_increasing_id()))
     stored = materialize(laid_out, "keys")
     tagged = stored.withColumns({

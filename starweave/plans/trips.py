@@ -46,10 +46,11 @@ def clustered(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Range partitioning on all three keys spreads one hot zone of one day over
     several tasks instead of one, and each task writes its days in order.
+    Without ``partitions`` adaptive execution sizes the ranges from the data.
     """
     keys = [DAY_COLUMN, *CLUSTER_COLUMNS]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def store_partitioned(df: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -139,8 +140,7 @@ def load_file(raw: DataFrame, table_path: str, year: int, month: int,
     rows = raw.where((F.col("data_file_year") == year) & (F.col("data_file_month") == month))
     kept = in_range(rows, start, end).withColumn("source_file", F.lit(file_label(year, month)))
     keys = [DAY_COLUMN, *CLUSTER_COLUMNS]
-    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = kept.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid_out = kept.repartitionByRange(*keys).sortWithinPartitions(*keys)
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY_COLUMN, "source_file").parquet(table_path))
 
