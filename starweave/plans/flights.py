@@ -383,3 +383,13 @@ def revenue_delay_trend(star: FlightStar) -> DataFrame:
              + F.shiftright("_gid", 2).bitwiseAND(1)).cast("int")
     return rolled.select("year", "month", "day", level.alias("level"), "flights", "revenue",
                          "avg_delay")
+
+
+def airline_monthly_punctuality(star: FlightStar) -> DataFrame:
+    """Flights, mean delay and punctuality band per airline and departure month,
+    so a band can be followed over time rather than only overall."""
+    rows = _year_month_day(star.loaded)
+    stats = rows.groupBy("airline_code", "year", "month").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg(F.col("delay_min").cast("double")).alias("avg_delay"))
+    return stats.select("airline_code", "year", "month", "flights", "avg_delay",
+                        punctuality_band(F.col("avg_delay")).alias("band"))

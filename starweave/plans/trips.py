@@ -178,3 +178,13 @@ def ensure_stored(spark: SparkSession, raw_path: str, table_path: str,
         store_partitioned(in_range(spark.read.parquet(raw_path)), table_path, partitions)
         source_fingerprint(spark, raw_path).write.mode("overwrite").parquet(manifest)
     return read_stored(spark, table_path)
+
+
+def hourly_profile(trips: DataFrame) -> DataFrame:
+    """Demand by hour of day over the whole table: trips, revenue, mean amount and
+    the hour's share of all trips (the daily peak pattern behind the demand view)."""
+    total = trips.agg(F.count(F.lit(1))).scalar()
+    by_hour = trips.groupBy(F.hour("pickup_datetime").cast("int").alias("trip_hour")).agg(
+        F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue"),
+        F.avg("total_amount").alias("mean_amount"))
+    return by_hour.withColumn("trip_share", F.col("total_trips") / total)

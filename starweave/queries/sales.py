@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starweave.queries import job
 from starweave.plans import sales as sl
 from starweave.session import job_dir
+from starweave.sources.jdbc import derby_url, read_in_ranges, replace_rows
 
 
 def _star(spark: SparkSession, base: str) -> sl.SalesStar:
@@ -16,103 +17,127 @@ def _star(spark: SparkSession, base: str) -> sl.SalesStar:
 
 @job
 def sales_sources_union(spark: SparkSession, base: str) -> DataFrame:
+    """Database and workbook sales lines mapped to one shape and concatenated, repeats kept."""
     return sl.sources_union(*sl.read_sources(spark, base))
 
 
 @job
 def sales_customer_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct customer id, name and segment combinations of both sources, numbered in sorted
+    order.
+    """
     return _star(spark, base).customer
 
 
 @job
 def sales_product_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct product SKU, name, category and brand combinations, numbered in sorted order."""
     return _star(spark, base).product
 
 
 @job
 def sales_star_load(spark: SparkSession, base: str) -> DataFrame:
+    """Full refresh of the sales star (dimensions first, rejects quarantined); returns the stored
+    fact.
+    """
     db, wb = sl.read_sources(spark, base)
     return sl.load_star(spark, db, wb, job_dir(spark, "sales_star", base))["fact_sales"]
 
 
 @job
 def sales_rejected_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines the star load rejects, each with the first reason that applies."""
     return sl.rejected_lines(_star(spark, base))
 
 
 @job
 def sales_reconcile_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Source net amount against loaded plus rejected amounts (the difference must be zero)."""
     return sl.reconcile_totals(_star(spark, base))
 
 
 @job
 def sales_duplicate_dimension_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Customer ids and product SKUs that map to more than one dimension member."""
     return sl.duplicate_dimension_keys(_star(spark, base))
 
 
 @job
 def sales_star_join(spark: SparkSession, base: str) -> DataFrame:
+    """Every sales fact row with the calendar, customer and product attributes its keys name."""
     star = _star(spark, base)
     return sl.star_join(sl.fact_table(star), star.calendar, star.customer, star.product)
 
 
 @job
 def sales_cube_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Fact rows and the three summed cube measures."""
     star = _star(spark, base)
     return sl.cube_totals(sl.keyed_lines(star))
 
 
 @job
 def sales_rollup_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Cube measures by year, month name and day with monthly, yearly and grand subtotals."""
     return sl.rollup_calendar(sl.cube_rows(_star(spark, base)))
 
 
 @job
 def sales_rollup_product(spark: SparkSession, base: str) -> DataFrame:
+    """Cube measures by category, brand and product name with all subtotals."""
     return sl.rollup_product(sl.cube_rows(_star(spark, base)))
 
 
 @job
 def sales_rollup_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Cube measures by customer segment and name with all subtotals."""
     return sl.rollup_customer(sl.cube_rows(_star(spark, base)))
 
 
 @job
 def sales_cube_cross(spark: SparkSession, base: str) -> DataFrame:
+    """Cube measures for every combination of category, customer segment and year."""
     return sl.cube_cross(sl.cube_rows(_star(spark, base)))
 
 
 @job
 def sales_drill_down(spark: SparkSession, base: str) -> DataFrame:
+    """The days of March 2024 with their cube measures."""
     return sl.drill_down_month(sl.cube_rows(_star(spark, base)), 2024, "March")
 
 
 @job
 def sales_dimension_members(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct members of every cube attribute."""
     return sl.dimension_members(_star(spark, base))
 
 
 @job
 def sales_cube_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The three hierarchy rollups stored as one summary table split by hierarchy and grouping id.
+    """
     path = job_dir(spark, "sales_cube_summary", base)
     return sl.store_cube_summary(spark, sl.cube_rows(_star(spark, base)), path)
 
 
 @job
 def calendar_insert_missing(spark: SparkSession, base: str) -> DataFrame:
+    """The stored calendar after adding only the sale dates it lacked."""
     star = _star(spark, base)
     path = job_dir(spark, "sales_calendar", base)
     sl.store_calendar(spark, path)
     return sl.insert_missing_dates(spark, star.union, path)
 
 
-# Declared column types of the exported fact table (None: the driver's defaults).
+# Declared column types of the exported fact table (None keeps the JDBC driver's default types).
 FACT_DB_TYPES = None
 
 
 @job
 def sales_fact_db_export(spark: SparkSession, base: str) -> DataFrame:
-    from starweave.sources.jdbc import derby_url, read_in_ranges, replace_rows
+    """The sales fact written to a database table in batches (replacing earlier rows) and read
+    back.
+    """
     db, wb = sl.read_sources(spark, base)
     stored = sl.load_star(spark, db, wb, job_dir(spark, "sales_star", base))
     url = derby_url(f"{job_dir(spark, 'sales_db', base)}/warehouse")

@@ -27,44 +27,54 @@ def _stored(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def trips_partitioned_load(spark: SparkSession, base: str) -> DataFrame:
+    """Store the kept trips with one folder per pickup day, clustered by zone; returns the table."""
     return tp.ensure_stored(spark, _raw_path(base), job_dir(spark, "trips_by_day", base), force=True)
 
 
 @job
 def trips_day_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The trips of 2022-01-15 read from that day's folder only."""
     _stored(spark, base)
     return tp.read_day(spark, job_dir(spark, "trips_by_day", base), SCAN_DAY)
 
 
 @job
 def trips_scan_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Files and bytes a one-day read touches in the raw file and in the day-split table."""
     _stored(spark, base)
     return tp.scan_cost(spark, _raw_path(base), job_dir(spark, "trips_by_day", base), SCAN_DAY)
 
 
 @job
 def trips_row_count(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the stored trip table."""
     return count_rows(_stored(spark, base))
 
 
 @job
 def trips_demand_by_day_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Trips and revenue per pickup date and hour."""
     return tp.demand_by_day_hour(_stored(spark, base))
 
 
 @job
 def trips_partition_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Load trip files one at a time into the day-split table (resumable); trips per day after the
+    load.
+    """
     root = job_dir(spark, "trips_backfill", base)
     return tp.backfill(spark, tp.read_taxi_trips(spark, base), f"{root}/table", f"{root}/progress")
 
 
 @job
 def fare_training_set(spark: SparkSession, base: str) -> DataFrame:
+    """Autumn trips with plausible amounts as fare-model rows, November marked for evaluation."""
     return md.fare_training_set(_stored(spark, base))
 
 
 @job
 def payment_training_set(spark: SparkSession, base: str) -> DataFrame:
+    """The same autumn rows labelled with card payment."""
     return md.payment_training_set(_stored(spark, base))
 
 
@@ -78,6 +88,7 @@ def _payment_model(spark: SparkSession, base: str, training: DataFrame):
 
 @job
 def fare_model_train(spark: SparkSession, base: str) -> DataFrame:
+    """Fit and store the fare model; training and evaluation row counts with the evaluation R²."""
     training = materialize(md.fare_training_set(_stored(spark, base)), "fare-training")
     model = _fare_model(spark, base, training)
     r2 = md.fare_metrics(md.predict_fare(model, training.where(F.col("is_eval")))).select("r2_score").scalar()
@@ -87,6 +98,7 @@ def fare_model_train(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def payment_model_train(spark: SparkSession, base: str) -> DataFrame:
+    """Fit and store the card-payment model; row counts with the evaluation ROC AUC."""
     training = materialize(md.payment_training_set(_stored(spark, base)), "payment-training")
     model = _payment_model(spark, base, training)
     auc = md.roc_auc(md.predict_payment(model, training.where(F.col("is_eval"))),
@@ -98,6 +110,7 @@ def payment_model_train(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def fare_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Fare-model errors on November: MAE, MSE, median absolute error, R², explained variance."""
     training = materialize(md.fare_training_set(_stored(spark, base)), "fare-training")
     model = _fare_model(spark, base, training)
     return md.fare_metrics(md.predict_fare(model, training.where(F.col("is_eval"))))
@@ -105,6 +118,7 @@ def fare_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def payment_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Card-payment model on November: accuracy, precision, recall, F1, log loss, ROC AUC."""
     training = materialize(md.payment_training_set(_stored(spark, base)), "payment-training")
     model = _payment_model(spark, base, training)
     return md.payment_metrics(md.predict_payment(model, training.where(F.col("is_eval"))))
@@ -112,6 +126,7 @@ def payment_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def fare_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The first 1,000 November trips scored by the fare model."""
     kept = _stored(spark, base)
     model = _fare_model(spark, base, md.fare_training_set(kept))
     return md.fare_predictions(model, md.scoring_rows(kept))
@@ -119,6 +134,7 @@ def fare_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def payment_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The first 1,000 November trips scored by the card-payment model."""
     kept = _stored(spark, base)
     model = _payment_model(spark, base, md.payment_training_set(kept))
     return md.payment_predictions(model, md.scoring_rows(kept))
@@ -147,3 +163,9 @@ def trips_models_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     fare_long = fare_eval.unpivot([], fare_eval.columns, "metric", "value").withColumn("model", F.lit("fare"))
     pay_long = pay_eval.unpivot([], pay_eval.columns, "metric", "value").withColumn("model", F.lit("payment"))
     return fare_long.unionByName(pay_long).select("model", "metric", F.col("value").cast("double"))
+
+
+@job
+def trips_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Trips, revenue, mean amount and share of all trips per hour of day."""
+    return tp.hourly_profile(_stored(spark, base))

@@ -21,7 +21,7 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructType
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
