@@ -103,3 +103,17 @@ def skew_aware_join(large: DataFrame, keyed: DataFrame, keys: str | list[str], h
                     limit: int = HOT_KEYS, salts: int = SALTS) -> DataFrame:
     """``salted_join`` with the hot keys taken from ``large`` itself."""
     return salted_join(large, keyed, keys, hot_keys(large, keys, limit), how, salts)
+
+
+def join_dimension(large: DataFrame, keyed: DataFrame, keys: str | list[str], how: str = "inner",
+                   hot: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a fact-sized side to a dimension-sized side with one row per key.
+
+    When a row count proves the keyed side small it is broadcast, and a hot
+    key costs nothing extra (every task probes its own copy).  Beyond that
+    bound the join is shuffled with the hot keys salted (``hot`` defaults to
+    the most frequent keys of ``large``).
+    """
+    if keyed.count() <= max_rows:
+        return large.join(F.broadcast(keyed), keys, how)
+    return salted_join(large, keyed, keys, hot if hot is not None else hot_keys(large, keys), how)

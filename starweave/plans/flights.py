@@ -24,7 +24,7 @@ from starweave.operators.clean import (
 from starweave.operators.dimensions import (
     first_seen_dimension, observed_dates_dimension, shared_dimension,
 )
-from starweave.operators.joins import broadcast_if_small, skew_aware_join
+from starweave.operators.joins import broadcast_if_small, hot_keys, join_dimension
 from starweave.operators.keys import rank_rows, with_dense_key
 from starweave.operators.olap import hierarchy_rollup
 from starweave.operators.quality import (
@@ -243,7 +243,8 @@ def fact_table(star: FlightStar) -> DataFrame:
     airline = broadcast_if_small(star.airline.select("airline_code", "airline_sk"))
     airport = broadcast_if_small(star.airport)
     passenger = star.passenger.select("passenger_id", "passenger_sk")
-    joined = (skew_aware_join(rows.join(airline, "airline_code"), passenger, "passenger_id")
+    joined = (join_dimension(rows.join(airline, "airline_code"), passenger, "passenger_id",
+                             hot=hot_keys(rows, "passenger_id"))
               .join(airport.select(F.col("airport_code").alias("origin_airport"),
                                    F.col("airport_sk").alias("origin_airport_sk")), "origin_airport")
               .join(airport.select(F.col("airport_code").alias("destination_airport"),

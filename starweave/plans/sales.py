@@ -22,7 +22,7 @@ from starweave.functions.text import blank_to_null
 from starweave.operators.dimensions import (
     calendar_dimension, missing_calendar_rows, sorted_distinct_dimension,
 )
-from starweave.operators.joins import broadcast_if_small, hot_keys, salted_join
+from starweave.operators.joins import broadcast_if_small, hot_keys, join_dimension
 from starweave.operators.keys import with_dense_key
 from starweave.operators.olap import attribute_members, cube_measures, drill_down, hierarchy_rollup
 from starweave.operators.quality import duplicate_keys, first_failure
@@ -171,8 +171,8 @@ def keyed_lines(star: SalesStar, attributes: bool = False) -> DataFrame:
     rows = star.accepted.drop(*(cust_attrs + prod_attrs))
     # Hot keys come from the stored lines, so the chained joins never
     # recompute one another to count keys.
-    with_customer = salted_join(rows, customers, "customer_id", hot_keys(rows, "customer_id"))
-    keyed = salted_join(with_customer, products, "product_sku", hot_keys(rows, "product_sku"))
+    with_customer = join_dimension(rows, customers, "customer_id", hot=hot_keys(rows, "customer_id"))
+    keyed = join_dimension(with_customer, products, "product_sku", hot=hot_keys(rows, "product_sku"))
     return keyed.withColumn("date_sk", date_key("sale_date"))
 
 
@@ -213,9 +213,9 @@ def star_join(fact: DataFrame, calendar_dim: DataFrame, customer_dim: DataFrame,
               product_dim: DataFrame) -> DataFrame:
     """Every fact row with the attributes of the members its keys name."""
     cal = broadcast_if_small(calendar_dim)
-    with_customer = salted_join(fact.join(cal, "date_sk"), customer_dim, "customer_sk",
-                                hot_keys(fact, "customer_sk"))
-    joined = salted_join(with_customer, product_dim, "product_sk", hot_keys(fact, "product_sk"))
+    with_customer = join_dimension(fact.join(cal, "date_sk"), customer_dim, "customer_sk",
+                                   hot=hot_keys(fact, "customer_sk"))
+    joined = join_dimension(with_customer, product_dim, "product_sk", hot=hot_keys(fact, "product_sk"))
     return joined.select("sale_sk", "transaction_id", "full_date", "year", "month", "month_name",
                          "day", *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, "quantity", "unit_price",
                          "net_amount")

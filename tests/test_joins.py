@@ -50,3 +50,12 @@ def test_hot_rows_spread_over_salts(spark):
 def test_broadcast_only_below_the_row_bound(spark):
     df = _keyed(spark)
     assert broadcast_if_small(df, max_rows=10) is df
+
+
+def test_dimension_join_takes_either_path_with_the_same_rows(spark):
+    from starweave.operators.joins import join_dimension
+    large, keyed = _rows(spark), _keyed(spark)
+    expected = large.join(keyed, "k", "left")
+    for bound in (10, 10_000):
+        got = join_dimension(large, keyed, "k", "left", max_rows=bound)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
