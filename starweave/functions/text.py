@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Outer white space in the Unicode sense: tabs, line breaks and no-break spaces too.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, trimmed from both ends of text: tab,
+# line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, en quad through hair space (U+2000 to
+# U+200A), line separator, paragraph separator, narrow no-break space, medium
+# mathematical space, ideographic space.
+WHITE_SPACE = "".join(chr(cp) for cp in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 # Text that stands for "no value" in the raw exports, compared case-insensitively.
 NULL_TOKENS = ("", "nan", "none")
@@ -17,8 +23,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_spaces(c: Column | str) -> Column:
-    """Remove leading and trailing white space, including tabs and no-break spaces."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Remove leading and trailing white space, including tabs and no-break spaces.
+
+    A character-set trim, not a regular expression, so it stays cheap on
+    every text column of every row.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
