@@ -5,20 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.  Above it
-# the join is left to adaptive execution (sort-merge with skew splitting, or a
-# runtime broadcast when the measured size is small).
+# Largest dimension that is shipped whole to every task, in rows and in bytes
+# of its values.  Above either bound the join is shuffled instead.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
+_FIXED_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4}
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise return ``df``.
 
-    Use on dimensions that are already materialised, where the count reads
-    only file metadata or a small cached table.
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and bytes of the values of ``df``, measured in one aggregate pass.
+
+    Text and binary values count their encoded length; other values their
+    fixed width (8 bytes when wider types are not listed).
+    """
+    widths = []
+    for field in df.schema.fields:
+        kind = field.dataType.simpleString()
+        if kind in ("string", "binary"):
+            widths.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            widths.append(F.lit(_FIXED_WIDTH.get(kind, 8)))
+    row_bytes = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    return int(rows), int(size)
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when a measured size proves ``df`` small enough to broadcast."""
+    rows, size = measured_size(df)
+    return rows <= max_rows and size <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring the rows and bytes; otherwise return ``df``.
+
+    Use on dimensions that are already materialised, so the measuring pass
+    reads a small stored table.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def lookup_surrogate_key(rows: DataFrame, dim: DataFrame, business_key: str, sk: str,
@@ -106,14 +133,15 @@ def skew_aware_join(large: DataFrame, keyed: DataFrame, keys: str | list[str], h
 
 
 def join_dimension(large: DataFrame, keyed: DataFrame, keys: str | list[str], how: str = "inner",
-                   hot: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   hot: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join a fact-sized side to a dimension-sized side with one row per key.
 
-    When a row count proves the keyed side small it is broadcast, and a hot
-    key costs nothing extra (every task probes its own copy).  Beyond that
-    bound the join is shuffled with the hot keys salted (``hot`` defaults to
-    the most frequent keys of ``large``).
+    When a measured size proves the keyed side small it is broadcast, and a
+    hot key costs nothing extra (every task probes its own copy).  Beyond
+    that bound the join is shuffled with the hot keys salted (``hot``
+    defaults to the most frequent keys of ``large``).
     """
-    if keyed.count() <= max_rows:
+    if fits_broadcast(keyed, max_rows, max_bytes):
         return large.join(F.broadcast(keyed), keys, how)
     return salted_join(large, keyed, keys, hot if hot is not None else hot_keys(large, keys), how)

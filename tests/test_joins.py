@@ -59,3 +59,9 @@ def test_dimension_join_takes_either_path_with_the_same_rows(spark):
     for bound in (10, 10_000):
         got = join_dimension(large, keyed, "k", "left", max_rows=bound)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_measured_size_counts_text_bytes(spark):
+    from starweave.operators.joins import measured_size
+    df = spark.createDataFrame([("ab", 1), ("ñ", 2), (None, 3)], "s string, n int")
+    assert measured_size(df) == (3, (2 + 4) + (2 + 4) + (0 + 4))
