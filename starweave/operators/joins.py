@@ -1,4 +1,5 @@
-"""Key joins: surrogate-key lookups, role-playing dimensions, insert-if-absent."""
+"""Key joins: size-proven broadcasts, skew-safe fact-to-dimension joins with
+salted hot keys, surrogate-key lookups, role-playing dimensions, insert-if-absent."""
 
 from __future__ import annotations
 

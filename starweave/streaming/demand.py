@@ -35,12 +35,15 @@ def hourly_demand(trips: DataFrame, start: dt.datetime = RANGE_START,
 
 
 def start_demand_stream(spark: SparkSession, landing: str, schema: StructType, checkpoint: str,
-                        output: str, files_per_batch: int = 1,
-                        available_now: bool = True) -> StreamingQuery:
+                        output: str, files_per_batch: int = 1, available_now: bool = True,
+                        state_partitions: int = 16) -> StreamingQuery:
     """Start the stream over Parquet trip files under ``landing``.
 
     ``files_per_batch`` bounds each micro-batch; with ``available_now`` the
     query processes every file present and stops, otherwise it keeps polling.
+    The state holds one entry per hour, so ``state_partitions`` state stores
+    suffice whatever the trip volume; the count is fixed in the checkpoint at
+    the first start (the session setting is restored afterwards).
     """
     trips = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
              .parquet(landing))
@@ -52,7 +55,12 @@ def start_demand_stream(spark: SparkSession, landing: str, schema: StructType, c
     writer = (demand.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def catch_up(spark: SparkSession, landing: str, schema: StructType, checkpoint: str,
