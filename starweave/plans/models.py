@@ -110,8 +110,16 @@ def _double_numeric(df: DataFrame, numeric: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in numeric})
 
 
+def load_model(path: str) -> PipelineModel:
+    """A stored model pipeline (feature stages and the fitted model)."""
+    return PipelineModel.load(path)
+
+
 def train_fare_model(training: DataFrame, path: str | None = None) -> PipelineModel:
-    """Least squares of total amount on distance, hour, weekday and both zones."""
+    """Least squares of total amount on distance, hour, weekday and both zones.
+
+    With ``path`` the fitted pipeline is stored there, replacing any earlier one.
+    """
     train = _double_numeric(training.where(~F.col("is_eval")), FARE_NUMERIC)
     lr = LinearRegression(featuresCol="features", labelCol="total_amount",
                           predictionCol="predicted_amount", solver="normal", regParam=0.0,
@@ -119,7 +127,6 @@ def train_fare_model(training: DataFrame, path: str | None = None) -> PipelineMo
     model = Pipeline(stages=_feature_stages(train, FARE_NUMERIC, FARE_ZONES) + [lr]).fit(train)
     if path:
         model.write().overwrite().save(path)
-        model = PipelineModel.load(path)
     return model
 
 
@@ -133,7 +140,6 @@ def train_payment_model(training: DataFrame, path: str | None = None) -> Pipelin
     model = Pipeline(stages=_feature_stages(train, PAYMENT_NUMERIC, PAYMENT_ZONES) + [glm]).fit(train)
     if path:
         model.write().overwrite().save(path)
-        model = PipelineModel.load(path)
     return model
 
 

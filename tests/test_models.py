@@ -89,3 +89,22 @@ def test_metrics_follow_their_definitions(spark):
     assert f.mean_absolute_error == pytest.approx(7 / 3) and f.mean_squared_error == pytest.approx(17 / 3)
     assert f.median_absolute_error == pytest.approx(2.0)
     assert f.r2_score == pytest.approx(1 - 17 / 200)
+
+
+def test_stored_models_score_like_the_fitted_ones(spark, kept, scratch):
+    import os
+    training = md.fare_training_set(kept)
+    fitted = md.train_fare_model(training, os.path.join(scratch, "fare"))
+    loaded = md.load_model(os.path.join(scratch, "fare"))
+    rows = md.scoring_rows(kept)
+    a = md.fare_predictions(fitted, rows).orderBy("pickup_datetime", "actual_amount", "predicted_amount").collect()
+    b = md.fare_predictions(loaded, rows).orderBy("pickup_datetime", "actual_amount", "predicted_amount").collect()
+    assert [r.predicted_amount for r in a] == pytest.approx([r.predicted_amount for r in b])
+    pay = md.payment_training_set(kept)
+    fitted = md.train_payment_model(pay, os.path.join(scratch, "payment"))
+    again = md.train_payment_model(pay, os.path.join(scratch, "payment"))  # replaces the stored one
+    loaded = md.load_model(os.path.join(scratch, "payment"))
+    p1 = md.payment_predictions(again, rows).orderBy("pickup_datetime", "probability").select("probability").collect()
+    p2 = md.payment_predictions(loaded, rows).orderBy("pickup_datetime", "probability").select("probability").collect()
+    assert [r[0] for r in p1] == pytest.approx([r[0] for r in p2])
+    assert fitted is not None
