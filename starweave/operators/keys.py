@@ -32,14 +32,18 @@ def with_dense_key(df: DataFrame, key: str, order: list[Column | str],
     expressions.  Rows that tie on the whole order must be interchangeable
     (exact repeats); any other tie gets an arbitrary but stable order.
     """
+    # The input position breaks ties, so a group of identical rows (a third of
+    # the data, say) is cut across several range partitions, not one task.
     sort_cols = [c if not isinstance(c, str) else F.col(c).asc_nulls_first() for c in order]
+    sort_cols.append(F.col("_sw_tie").asc())
+    source = df.withColumn("_sw_tie", F.monotonically_increasing_id())
     # Without an explicit count, adaptive execution sizes the range partitions
     # (merging neighbours keeps the global order).  The row id records
     # (partition, position) of the sorted layout; storing it makes the
     # numbering independent of any later recomputation.
-    ranged = (df.repartitionByRange(num_partitions, *sort_cols) if num_partitions
-              else df.repartitionByRange(*sort_cols))
-    laid_out = (ranged.sortWithinPartitions(*sort_cols)
+    ranged = (source.repartitionByRange(num_partitions, *sort_cols) if num_partitions
+              else source.repartitionByRange(*sort_cols))
+    laid_out = (ranged.sortWithinPartitions(*sort_cols).drop("_sw_tie")
                 .withColumn("_sw_mid", F.monotonically_increasing_id()))
     stored = materialize(laid_out, "keys")
     tagged = stored.withColumns({

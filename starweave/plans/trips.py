@@ -48,9 +48,12 @@ def clustered(df: DataFrame, partitions: int | None = None) -> DataFrame:
     several tasks instead of one, and each task writes its days in order.
     Without ``partitions`` adaptive execution sizes the ranges from the data.
     """
-    keys = [DAY_COLUMN, *CLUSTER_COLUMNS]
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    return ranged.sortWithinPartitions(*keys)
+    # The input position ends the range key, so even one group of identical
+    # rows is cut across writers; rows stay ordered by day and zones.
+    keys = [DAY_COLUMN, *CLUSTER_COLUMNS, "_sw_tie"]
+    source = df.withColumn("_sw_tie", F.monotonically_increasing_id())
+    ranged = source.repartitionByRange(partitions, *keys) if partitions else source.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys).drop("_sw_tie")
 
 
 def store_partitioned(df: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -139,8 +142,7 @@ def load_file(raw: DataFrame, table_path: str, year: int, month: int,
     """(Re)load one source file's kept rows, replacing only that file's earlier rows."""
     rows = raw.where((F.col("data_file_year") == year) & (F.col("data_file_month") == month))
     kept = in_range(rows, start, end).withColumn("source_file", F.lit(file_label(year, month)))
-    keys = [DAY_COLUMN, *CLUSTER_COLUMNS]
-    laid_out = kept.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    laid_out = clustered(kept)
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY_COLUMN, "source_file").parquet(table_path))
 
