@@ -107,44 +107,75 @@ def backfill(spark: SparkSession, raw: DataFrame, table_path: str, progress_path
              stop_after: int | None = None) -> DataFrame:
     """Load trip files one at a time, in file order, into the day-split table.
 
-    Each source file is one ``(data_file_year, data_file_month)`` group.  Its
-    kept rows go to their pickup-day folders under a sub-folder named for the
-    file, written with dynamic partition overwrite: reloading a file replaces
-    exactly its own earlier rows, even in days other files also fill.  After a
-    file is written its label is appended to the progress table; a restarted
-    load skips finished files and resumes at the first unfinished one.
-    ``stop_after`` loads at most that many files in this call (to pause a long
-    backfill).  Returns trips per pickup day of the table.
+    Here each source file is one ``(data_file_year, data_file_month)`` group
+    of a single table; ``backfill_paths`` does the same for files that sit
+    at their own paths (so each load reads only its file).  Returns trips per
+    pickup day of the table.
     """
     files = [(r[0], r[1]) for r in raw.select(*FILE_COLUMNS).distinct()
              .orderBy(*FILE_COLUMNS).collect()]
-    done = set()
+
+    def source(year: int, month: int) -> DataFrame:
+        return raw.where((F.col("data_file_year") == year) & (F.col("data_file_month") == month))
+
+    plan = [(file_label(y, m), (lambda y=y, m=m: source(y, m))) for y, m in files]
+    return _load_in_order(spark, plan, table_path, progress_path, start, end, stop_after)
+
+
+def backfill_paths(spark: SparkSession, paths: list[tuple[str, str]], table_path: str,
+                   progress_path: str, start: dt.datetime = RANGE_START,
+                   end: dt.datetime = RANGE_END, stop_after: int | None = None) -> DataFrame:
+    """Load ``(label, path)`` trip files in the given order into the day-split table."""
+    plan = [(label, (lambda path=path: spark.read.parquet(path))) for label, path in paths]
+    return _load_in_order(spark, plan, table_path, progress_path, start, end, stop_after)
+
+
+def _finished(spark: SparkSession, progress_path: str) -> set[str]:
     try:
-        done = {r[0] for r in spark.read.parquet(progress_path).select("source_file").collect()}
+        return {r[0] for r in spark.read.parquet(progress_path).select("source_file").collect()}
     except Exception as err:  # no progress table yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
+        return set()
+
+
+def _load_in_order(spark: SparkSession, plan, table_path: str, progress_path: str,
+                   start: dt.datetime, end: dt.datetime, stop_after: int | None) -> DataFrame:
+    """Each file's kept rows go to their pickup-day folders under a sub-folder
+    named for the file, written with dynamic partition overwrite: reloading a
+    file replaces exactly its own earlier rows, even in days other files also
+    fill.  After a file is written its label is appended to the progress
+    table; a restarted load skips finished files and resumes at the first
+    unfinished one.  ``stop_after`` loads at most that many files in this call.
+    The list of files and the progress table are file metadata (one row per
+    file), not data.
+    """
+    done = _finished(spark, progress_path)
     loaded = 0
-    for year, month in files:
-        label = file_label(year, month)
+    for label, read in plan:
         if label in done:
             continue
         if stop_after is not None and loaded >= stop_after:
             break
-        load_file(raw, table_path, year, month, start, end)
+        load_source(read(), label, table_path, start, end)
         spark.createDataFrame([(label,)], "source_file string").write.mode("append").parquet(progress_path)
         loaded += 1
     return day_counts(spark, table_path)
 
 
+def load_source(rows: DataFrame, label: str, table_path: str,
+                start: dt.datetime = RANGE_START, end: dt.datetime = RANGE_END) -> None:
+    """(Re)load one source file's kept rows, replacing only that file's earlier rows."""
+    kept = in_range(rows, start, end).withColumn("source_file", F.lit(label))
+    (clustered(kept).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DAY_COLUMN, "source_file").parquet(table_path))
+
+
 def load_file(raw: DataFrame, table_path: str, year: int, month: int,
               start: dt.datetime = RANGE_START, end: dt.datetime = RANGE_END) -> None:
-    """(Re)load one source file's kept rows, replacing only that file's earlier rows."""
+    """(Re)load the ``(year, month)`` file group of a single trip table."""
     rows = raw.where((F.col("data_file_year") == year) & (F.col("data_file_month") == month))
-    kept = in_range(rows, start, end).withColumn("source_file", F.lit(file_label(year, month)))
-    laid_out = clustered(kept)
-    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY_COLUMN, "source_file").parquet(table_path))
+    load_source(rows, file_label(year, month), table_path, start, end)
 
 
 def day_counts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -102,3 +102,19 @@ def test_whole_trip_job_publishes_views(spark):
     assert spark.table("fare_predictions").count() == 1000
     assert spark.table("payment_predictions").count() == 1000
     assert spark.table("trip_demand").count() > 0
+
+
+def test_backfill_from_separate_files(spark, scratch):
+    raw = tp.read_taxi_trips(spark, tables())
+    months = sorted(tuple(r) for r in raw.select("data_file_year", "data_file_month").distinct().collect())
+    paths = []
+    for y, m in months:
+        path = os.path.join(scratch, "in", f"{y:04d}-{m:02d}")
+        raw.where((F.col("data_file_year") == y) & (F.col("data_file_month") == m)).write.parquet(path)
+        paths.append((f"{y:04d}-{m:02d}", path))
+    table, progress = os.path.join(scratch, "table"), os.path.join(scratch, "progress")
+    tp.backfill_paths(spark, paths, table, progress, stop_after=2)
+    got = sorted(tuple(r) for r in tp.backfill_paths(spark, paths, table, progress).collect())
+    expected = sorted(tuple(r) for r in tp.in_range(raw).groupBy("pickup_day").agg(
+        F.count(F.lit(1)).alias("trips")).collect())
+    assert got == expected
