@@ -16,7 +16,7 @@ from starweave.session import apply_runtime_conf
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     """Job name -> DuckDB SQL stating its result, for every job that has one."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
 
