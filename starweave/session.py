@@ -14,7 +14,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -42,11 +41,35 @@ def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options the jobs need on an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.execution.arrow.pyspark.enabled",
-                "spark.sql.sources.partitionOverwriteMode"):
+                "spark.sql.execution.arrow.pyspark.enabled"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
+# Target size of one task's input split and of one shuffle partition after
+# adaptive merging; initial shuffle partitions are sized per this much input.
+PARTITION_BYTES = 256 * 1024 * 1024
+SHUFFLE_INPUT_BYTES = 1024 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scale_conf(input_bytes: int) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes``.
+
+    Shuffle partitions start at one per GiB of input (at least 200, at most
+    100,000; pruned columns and partial aggregation make shuffles smaller
+    than the input) and adaptive execution merges small ones up to 256 MiB;
+    scans split files into 256 MiB pieces.  For 100 TB this starts from
+    100,000 shuffle partitions.
+    """
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-input_bytes // SHUFFLE_INPUT_BYTES)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(PARTITION_BYTES),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder all executors share, as named by ``spark.checkpoint.dir``.
 
