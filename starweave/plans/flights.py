@@ -5,9 +5,10 @@ loaded, builds four dimensions from the loaded rows (airline and passenger by
 first appearance, one airport dimension for both route ends, observed dates),
 numbers the fact, and answers the reporting questions over it.
 
-Reports aggregate loaded rows by business key first and join the small
-aggregates to the dimensions afterwards, which gives the same answer as
-joining every fact row to its dimension row but moves far less data.
+Reports read the stored star (loaded once per raw source) and aggregate the
+fact by surrogate key before joining the small aggregates to the
+dimensions, which gives the same answer as joining every fact row to its
+dimension row but moves far less data.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from starweave.operators.quality import (
 )
 from starweave.operators.relational import top_k
 from starweave.operators.stage import materialize as stage
+from starweave.sources import manifest
 from starweave.sources.catalog import publish_tables
 from starweave.sources.files import read_table, write_parquet
 
@@ -223,6 +225,10 @@ class FlightStar:
     def dates(self) -> DataFrame:
         return self._dim("dates", date_dimension)
 
+    @property
+    def fact(self) -> DataFrame:
+        return self._dim("fact", lambda _: fact_table(self))
+
 
 def build_star(raw: DataFrame, materialize: bool = True) -> FlightStar:
     """Clean and validate once; dimensions derive from the loaded rows.
@@ -285,7 +291,47 @@ def load_star(spark: SparkSession, raw: DataFrame, out_dir: str,
     return stored
 
 
+# ---------------------------------------------------------------- stored star
+
+
+STAR_TABLES = ["dim_passenger", "dim_airline", "dim_airport", "dim_date", "fact_flights", "load_audit"]
+
+
+class StoredFlightStar:
+    """The tables a star load wrote, read back; reports run over these."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        base = out_dir.rstrip("/")
+        read = {name: spark.read.parquet(f"{base}/{name}") for name in STAR_TABLES}
+        self.fact = read["fact_flights"]
+        self.airline = read["dim_airline"]
+        self.passenger = read["dim_passenger"]
+        self.airport = read["dim_airport"]
+        self.dates = read["dim_date"]
+        self.audit = read["load_audit"]
+
+
+def current_star(spark: SparkSession, raw_path: str, out_dir: str, force: bool = False) -> StoredFlightStar:
+    """The stored star for this exact raw source, loading it first when needed.
+
+    Reports read the stored fact and dimensions, so many reports share one
+    load instead of each revalidating every raw row.  A manifest of the raw
+    source's file listing tells whether the stored star is current.
+    """
+    manifest_path = f"{out_dir.rstrip('/')}/_manifest"
+    if force or not manifest.is_current(spark, manifest_path, [raw_path]):
+        load_star(spark, spark.read.parquet(raw_path), out_dir)
+        manifest.record(spark, manifest_path, [raw_path])
+    return StoredFlightStar(spark, out_dir)
+
+
 # ---------------------------------------------------------------- reports
+#
+# Reports take a star with ``fact``, ``airline``, ``passenger``, ``airport``
+# and ``dates`` (a stored star, or a FlightStar built in memory).  They
+# aggregate the fact by surrogate key first and join the small aggregates to
+# the dimensions afterwards, which moves far less data than joining every
+# fact row.
 
 
 def _year_month_day(rows: DataFrame) -> DataFrame:
@@ -294,51 +340,73 @@ def _year_month_day(rows: DataFrame) -> DataFrame:
                              "day": F.dayofmonth(d).cast("int")})
 
 
-def total_flights(star: FlightStar) -> DataFrame:
-    return star.loaded.agg(F.count(F.lit(1)).alias("total_flights"))
+def _count() -> Column:
+    return F.count(F.lit(1)).alias("flights")
+
+
+def total_flights(star) -> DataFrame:
+    return star.fact.agg(F.count(F.lit(1)).alias("total_flights"))
 
 
-def top_airlines(star: FlightStar, k: int = 5) -> DataFrame:
+def top_airlines(star, k: int = 5) -> DataFrame:
     """Airline names with the most flights; codes sharing a name merge."""
-    per_code = star.loaded.groupBy("airline_code").agg(F.count(F.lit(1)).alias("flights"))
-    names = per_code.join(star.airline.select("airline_code", "airline_name"), "airline_code")
+    per_key = star.fact.groupBy("airline_sk").agg(_count())
+    names = per_key.join(star.airline.select("airline_sk", "airline_name"), "airline_sk")
     per_name = names.groupBy("airline_name").agg(F.sum("flights").cast("bigint").alias("flights"))
     ranked = top_k(per_name, k, [F.col("flights").desc(), F.col("airline_name").asc_nulls_first()])
     return ranked.select("rank", "airline_name", "flights")
 
 
-def passenger_gender_counts(star: FlightStar) -> DataFrame:
+def passenger_gender_counts(star) -> DataFrame:
     return star.passenger.groupBy("passenger_gender").agg(F.count(F.lit(1)).alias("passengers"))
 
 
-def top_destinations(star: FlightStar, k: int = 5) -> DataFrame:
-    per_code = star.loaded.groupBy(F.col("destination_airport").alias("destination_code")).agg(
-        F.count(F.lit(1)).alias("flights"))
-    ranked = top_k(per_code, k, [F.col("flights").desc(), F.col("destination_code").asc()])
+def _airport_codes(star, role: str) -> DataFrame:
+    return star.airport.select(F.col("airport_sk").alias(f"{role}_airport_sk"),
+                               F.col("airport_code").alias(f"{role}_code"))
+
+
+def top_destinations(star, k: int = 5) -> DataFrame:
+    per_key = star.fact.groupBy("destination_airport_sk").agg(_count())
+    coded = per_key.join(_airport_codes(star, "destination"), "destination_airport_sk")
+    ranked = top_k(coded, k, [F.col("flights").desc(), F.col("destination_code").asc()])
     return ranked.select("rank", "destination_code", "flights")
 
 
-def flights_by_status(star: FlightStar) -> DataFrame:
-    counts = star.loaded.groupBy("status").agg(F.count(F.lit(1)).alias("flights"))
+def flights_by_status(star) -> DataFrame:
+    counts = star.fact.groupBy("status").agg(_count())
     return counts.orderBy(F.col("flights").desc(), F.col("status").asc_nulls_first())
 
 
-def flights_by_month(star: FlightStar) -> DataFrame:
-    counts = _year_month_day(star.loaded).groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("flights"))
+def flights_by_month(star) -> DataFrame:
+    counts = _year_month_day(star.fact).groupBy("year", "month").agg(_count())
     return counts.orderBy("year", "month")
 
 
-def route_flight_counts(star: FlightStar) -> DataFrame:
-    return star.loaded.groupBy(F.col("origin_airport").alias("origin_code"),
-                               F.col("destination_airport").alias("destination_code")).agg(
-        F.count(F.lit(1)).alias("flights"))
+def route_flight_counts(star) -> DataFrame:
+    """Both route ends resolved against the one airport dimension."""
+    per_pair = star.fact.groupBy("origin_airport_sk", "destination_airport_sk").agg(_count())
+    coded = (per_pair.join(_airport_codes(star, "origin"), "origin_airport_sk")
+             .join(_airport_codes(star, "destination"), "destination_airport_sk"))
+    return coded.select("origin_code", "destination_code", "flights")
+
+
+def _revenue() -> Column:
+    return F.sum("ticket_price_usd_est").cast("decimal(20,2)").alias("revenue")
+
+
+def _avg_delay() -> Column:
+    return F.avg(F.col("delay_min").cast("double")).alias("avg_delay")
+
+
+def _airline_codes(star) -> DataFrame:
+    return star.airline.select("airline_sk", "airline_code", "airline_name")
 
 
-def revenue_by_airline_month(star: FlightStar) -> DataFrame:
-    return _year_month_day(star.loaded).groupBy("airline_code", "year", "month").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.sum("ticket_price_usd_est").cast("decimal(20,2)").alias("revenue"))
+def revenue_by_airline_month(star) -> DataFrame:
+    per_key = _year_month_day(star.fact).groupBy("airline_sk", "year", "month").agg(_count(), _revenue())
+    coded = per_key.join(_airline_codes(star), "airline_sk")
+    return coded.select("airline_code", "year", "month", "flights", "revenue")
 
 
 def punctuality_band(avg_delay: Column) -> Column:
@@ -347,50 +415,44 @@ def punctuality_band(avg_delay: Column) -> Column:
             .when(avg_delay <= 15, 1).when(avg_delay <= 30, 2).otherwise(3).cast("int"))
 
 
-def _airline_stats(star: FlightStar) -> DataFrame:
-    stats = star.loaded.groupBy("airline_code").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.sum("ticket_price_usd_est").cast("decimal(20,2)").alias("revenue"),
-        F.avg(F.col("delay_min").cast("double")).alias("avg_delay"))
-    return stats.join(star.airline.select("airline_code", "airline_name"), "airline_code")
+def _airline_stats(star) -> DataFrame:
+    stats = star.fact.groupBy("airline_sk").agg(_count(), _revenue(), _avg_delay())
+    return stats.join(_airline_codes(star), "airline_sk")
 
 
-def airline_punctuality_band(star: FlightStar) -> DataFrame:
+def airline_punctuality_band(star) -> DataFrame:
     s = _airline_stats(star)
     return s.select("airline_code", "airline_name", "avg_delay",
                     punctuality_band(F.col("avg_delay")).alias("band"))
 
 
-def airline_delay_ranking(star: FlightStar) -> DataFrame:
+def airline_delay_ranking(star) -> DataFrame:
     s = _airline_stats(star).select("airline_code", "airline_name", "avg_delay")
     ranked = rank_rows(s, "rank", [F.col("avg_delay").desc_nulls_last(), F.col("airline_code").asc()])
     return ranked.select("rank", "airline_code", "airline_name", "avg_delay")
 
 
-def airline_kpi_summary(star: FlightStar) -> DataFrame:
+def airline_kpi_summary(star) -> DataFrame:
     s = _airline_stats(star)
-    total = star.loaded.agg(F.count(F.lit(1))).scalar()
+    total = star.fact.agg(F.count(F.lit(1))).scalar()
     return s.select("airline_code", "airline_name", "flights", (F.col("flights") / total).alias("share"),
                     "revenue", "avg_delay", punctuality_band(F.col("avg_delay")).alias("band"))
 
 
-def revenue_delay_trend(star: FlightStar) -> DataFrame:
-    rows = _year_month_day(star.loaded)
-    measures = [F.count(F.lit(1)).alias("flights"),
-                F.sum("ticket_price_usd_est").cast("decimal(20,2)").alias("revenue"),
-                F.avg(F.col("delay_min").cast("double")).alias("avg_delay")]
-    rolled = hierarchy_rollup(rows, [("year",), ("month",), ("day",)], measures, "_gid")
+def revenue_delay_trend(star) -> DataFrame:
+    rows = _year_month_day(star.fact)
+    rolled = hierarchy_rollup(rows, [("year",), ("month",), ("day",)], [_count(), _revenue(), _avg_delay()],
+                              "_gid")
     level = (F.col("_gid").bitwiseAND(1) + F.shiftright("_gid", 1).bitwiseAND(1)
              + F.shiftright("_gid", 2).bitwiseAND(1)).cast("int")
     return rolled.select("year", "month", "day", level.alias("level"), "flights", "revenue",
                          "avg_delay")
 
 
-def airline_monthly_punctuality(star: FlightStar) -> DataFrame:
+def airline_monthly_punctuality(star) -> DataFrame:
     """Flights, mean delay and punctuality band per airline and departure month,
     so a band can be followed over time rather than only overall."""
-    rows = _year_month_day(star.loaded)
-    stats = rows.groupBy("airline_code", "year", "month").agg(
-        F.count(F.lit(1)).alias("flights"), F.avg(F.col("delay_min").cast("double")).alias("avg_delay"))
-    return stats.select("airline_code", "year", "month", "flights", "avg_delay",
+    stats = _year_month_day(star.fact).groupBy("airline_sk", "year", "month").agg(_count(), _avg_delay())
+    coded = stats.join(_airline_codes(star), "airline_sk")
+    return coded.select("airline_code", "year", "month", "flights", "avg_delay",
                         punctuality_band(F.col("avg_delay")).alias("band"))

@@ -28,6 +28,7 @@ from starweave.operators.olap import attribute_members, cube_measures, drill_dow
 from starweave.operators.quality import duplicate_keys, first_failure
 from starweave.operators.relational import union_all
 from starweave.operators.stage import materialize as stage
+from starweave.sources import manifest
 from starweave.sources.catalog import publish_tables
 from starweave.sources.files import read_table, write_parquet
 
@@ -50,6 +51,9 @@ REJECT_REASONS = ["bad_date", "outside_calendar", "missing_customer", "missing_p
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+SOURCE_TABLES = ["retail_lines", "workbook_lines"]
+
+
 def read_sources(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "retail_lines"), read_table(spark, base, "workbook_lines")
 
@@ -209,6 +213,41 @@ def load_star(spark: SparkSession, db: DataFrame, wb: DataFrame, out_dir: str,
     return stored
 
 
+STAR_TABLES = ["dim_customer", "dim_product", "dim_calendar", "rejected_lines", "fact_sales"]
+
+
+class StoredSalesStar:
+    """The tables a sales star load wrote, read back; cube reads run over these."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        base = out_dir.rstrip("/")
+        read = {name: spark.read.parquet(f"{base}/{name}") for name in STAR_TABLES}
+        self.customer = read["dim_customer"]
+        self.product = read["dim_product"]
+        self.calendar = read["dim_calendar"]
+        self.rejected = read["rejected_lines"]
+        self.fact = read["fact_sales"]
+
+    def joined(self) -> DataFrame:
+        """Fact rows with all their attributes (see ``star_join``)."""
+        return star_join(self.fact, self.calendar, self.customer, self.product)
+
+
+def current_star(spark: SparkSession, source_paths: list[str], out_dir: str,
+                 force: bool = False) -> StoredSalesStar:
+    """The stored sales star for these exact sources, loading it first when needed.
+
+    Cube reads share one load: a manifest of the sources' file listings
+    tells whether the stored star is current.
+    """
+    manifest_path = f"{out_dir.rstrip('/')}/_manifest"
+    if force or not manifest.is_current(spark, manifest_path, source_paths):
+        db, wb = (spark.read.parquet(p) for p in source_paths)
+        load_star(spark, db, wb, out_dir)
+        manifest.record(spark, manifest_path, source_paths)
+    return StoredSalesStar(spark, out_dir)
+
+
 def star_join(fact: DataFrame, calendar_dim: DataFrame, customer_dim: DataFrame,
               product_dim: DataFrame) -> DataFrame:
     """Every fact row with the attributes of the members its keys name."""

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.sources import manifest
 from starweave.sources.files import read_table
 
 # Kept pickup range, both ends inclusive.  The upper bound is midnight, so the
@@ -183,33 +184,18 @@ def day_counts(spark: SparkSession, table_path: str) -> DataFrame:
     return table.groupBy(DAY_COLUMN).agg(F.count(F.lit(1)).alias("trips"))
 
 
-def source_fingerprint(spark: SparkSession, path: str) -> DataFrame:
-    """Files, total bytes and latest change time of a source, from the file listing."""
-    listing = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    return listing.agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),
-                       F.max("modificationTime").cast("string").alias("modified"))
-
-
 def ensure_stored(spark: SparkSession, raw_path: str, table_path: str,
                   partitions: int | None = None, force: bool = False) -> DataFrame:
     """Store the day-split table unless it already holds this exact source.
 
-    A small manifest beside the table records the source's listing; a match
+    A manifest beside the table records the source's file listing; a match
     means the stored table is current and is read as is.  ``force`` rewrites
     the table regardless (a rerun of the load replaces it).
     """
-    manifest = f"{table_path.rstrip('/')}_manifest"
-    current = [tuple(r) for r in source_fingerprint(spark, raw_path).collect()]
-    stored = []
-    if not force:
-        try:
-            stored = [tuple(r) for r in spark.read.parquet(manifest).collect()]
-        except Exception as err:  # first run: no manifest yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-    if force or stored != current:
+    manifest_path = f"{table_path.rstrip('/')}_manifest"
+    if force or not manifest.is_current(spark, manifest_path, [raw_path]):
         store_partitioned(in_range(spark.read.parquet(raw_path)), table_path, partitions)
-        source_fingerprint(spark, raw_path).write.mode("overwrite").parquet(manifest)
+        manifest.record(spark, manifest_path, [raw_path])
     return read_stored(spark, table_path)
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starweave.queries import job
 from starweave.plans import flights as fl
 from starweave.session import job_dir
+from starweave.sources.files import table_path
 
 
-def _star(spark: SparkSession, base: str) -> fl.FlightStar:
-    return fl.build_star(fl.read_flight_records(spark, base))
+def _star(spark: SparkSession, base: str) -> fl.StoredFlightStar:
+    return fl.current_star(spark, table_path(base, "flight_records"), job_dir(spark, "flights_star", base))
 
 
 @job
@@ -79,8 +80,9 @@ def flights_star_load(spark: SparkSession, base: str) -> DataFrame:
     """Full refresh of the flight star (dimensions, then the fact, then the audit); returns the
     stored fact.
     """
-    out = job_dir(spark, "flights_star", base)
-    return fl.load_star(spark, fl.read_flight_records(spark, base), out)["fact_flights"]
+    star = fl.current_star(spark, table_path(base, "flight_records"), job_dir(spark, "flights_star", base),
+                           force=True)
+    return star.fact
 
 
 @job

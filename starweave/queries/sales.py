@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from starweave.queries import job
 from starweave.plans import sales as sl
 from starweave.session import job_dir
+from starweave.sources.files import table_path
 from starweave.sources.jdbc import derby_url, read_in_ranges, replace_rows
 
 
 def _star(spark: SparkSession, base: str) -> sl.SalesStar:
+    """The union and dimensions built in memory (for jobs over the union itself)."""
     db, wb = sl.read_sources(spark, base)
     return sl.build_star(spark, db, wb)
 
 
+def _stored(spark: SparkSession, base: str, force: bool = False) -> sl.StoredSalesStar:
+    """The stored star for this folder's sources, loaded once and shared by cube reads."""
+    paths = [table_path(base, t) for t in sl.SOURCE_TABLES]
+    return sl.current_star(spark, paths, job_dir(spark, "sales_star", base), force=force)
+
+
 @job
 def sales_sources_union(spark: SparkSession, base: str) -> DataFrame:
     """Database and workbook sales lines mapped to one shape and concatenated, repeats kept."""
@@ -26,13 +34,13 @@ def sales_customer_dimension(spark: SparkSession, base: str) -> DataFrame:
     """Distinct customer id, name and segment combinations of both sources, numbered in sorted
     order.
     """
-    return _star(spark, base).customer
+    return _stored(spark, base).customer
 
 
 @job
 def sales_product_dimension(spark: SparkSession, base: str) -> DataFrame:
     """Distinct product SKU, name, category and brand combinations, numbered in sorted order."""
-    return _star(spark, base).product
+    return _stored(spark, base).product
 
 
 @job
@@ -40,14 +48,13 @@ def sales_star_load(spark: SparkSession, base: str) -> DataFrame:
     """Full refresh of the sales star (dimensions first, rejects quarantined); returns the stored
     fact.
     """
-    db, wb = sl.read_sources(spark, base)
-    return sl.load_star(spark, db, wb, job_dir(spark, "sales_star", base))["fact_sales"]
+    return _stored(spark, base, force=True).fact
 
 
 @job
 def sales_rejected_lines(spark: SparkSession, base: str) -> DataFrame:
     """Sales lines the star load rejects, each with the first reason that applies."""
-    return sl.rejected_lines(_star(spark, base))
+    return _stored(spark, base).rejected
 
 
 @job
@@ -59,57 +66,55 @@ def sales_reconcile_totals(spark: SparkSession, base: str) -> DataFrame:
 @job
 def sales_duplicate_dimension_keys(spark: SparkSession, base: str) -> DataFrame:
     """Customer ids and product SKUs that map to more than one dimension member."""
-    return sl.duplicate_dimension_keys(_star(spark, base))
+    return sl.duplicate_dimension_keys(_stored(spark, base))
 
 
 @job
 def sales_star_join(spark: SparkSession, base: str) -> DataFrame:
     """Every sales fact row with the calendar, customer and product attributes its keys name."""
-    star = _star(spark, base)
-    return sl.star_join(sl.fact_table(star), star.calendar, star.customer, star.product)
+    return _stored(spark, base).joined()
 
 
 @job
 def sales_cube_totals(spark: SparkSession, base: str) -> DataFrame:
     """Fact rows and the three summed cube measures."""
-    star = _star(spark, base)
-    return sl.cube_totals(sl.keyed_lines(star))
+    return sl.cube_totals(_stored(spark, base).fact)
 
 
 @job
 def sales_rollup_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Cube measures by year, month name and day with monthly, yearly and grand subtotals."""
-    return sl.rollup_calendar(sl.cube_rows(_star(spark, base)))
+    return sl.rollup_calendar(_stored(spark, base).joined())
 
 
 @job
 def sales_rollup_product(spark: SparkSession, base: str) -> DataFrame:
     """Cube measures by category, brand and product name with all subtotals."""
-    return sl.rollup_product(sl.cube_rows(_star(spark, base)))
+    return sl.rollup_product(_stored(spark, base).joined())
 
 
 @job
 def sales_rollup_customer(spark: SparkSession, base: str) -> DataFrame:
     """Cube measures by customer segment and name with all subtotals."""
-    return sl.rollup_customer(sl.cube_rows(_star(spark, base)))
+    return sl.rollup_customer(_stored(spark, base).joined())
 
 
 @job
 def sales_cube_cross(spark: SparkSession, base: str) -> DataFrame:
     """Cube measures for every combination of category, customer segment and year."""
-    return sl.cube_cross(sl.cube_rows(_star(spark, base)))
+    return sl.cube_cross(_stored(spark, base).joined())
 
 
 @job
 def sales_drill_down(spark: SparkSession, base: str) -> DataFrame:
     """The days of March 2024 with their cube measures."""
-    return sl.drill_down_month(sl.cube_rows(_star(spark, base)), 2024, "March")
+    return sl.drill_down_month(_stored(spark, base).joined(), 2024, "March")
 
 
 @job
 def sales_dimension_members(spark: SparkSession, base: str) -> DataFrame:
     """Distinct members of every cube attribute."""
-    return sl.dimension_members(_star(spark, base))
+    return sl.dimension_members(_stored(spark, base))
 
 
 @job
@@ -117,7 +122,7 @@ def sales_cube_summary(spark: SparkSession, base: str) -> DataFrame:
     """The three hierarchy rollups stored as one summary table split by hierarchy and grouping id.
     """
     path = job_dir(spark, "sales_cube_summary", base)
-    return sl.store_cube_summary(spark, sl.cube_rows(_star(spark, base)), path)
+    return sl.store_cube_summary(spark, _stored(spark, base).joined(), path)
 
 
 @job
@@ -138,8 +143,6 @@ def sales_fact_db_export(spark: SparkSession, base: str) -> DataFrame:
     """The sales fact written to a database table in batches (replacing earlier rows) and read
     back.
     """
-    db, wb = sl.read_sources(spark, base)
-    stored = sl.load_star(spark, db, wb, job_dir(spark, "sales_star", base))
     url = derby_url(f"{job_dir(spark, 'sales_db', base)}/warehouse")
-    replace_rows(stored["fact_sales"], url, "FACT_SALES", FACT_DB_TYPES)
+    replace_rows(_stored(spark, base).fact, url, "FACT_SALES", FACT_DB_TYPES)
     return read_in_ranges(spark, url, "FACT_SALES", "sale_sk", slices=4)
