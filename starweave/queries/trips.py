@@ -12,6 +12,7 @@ from starweave.operators.stage import materialize
 from starweave.plans import models as md
 from starweave.plans import trips as tp
 from starweave.session import job_dir
+from starweave.sources import manifest
 from starweave.sources.files import count_rows, table_path
 
 SCAN_DAY = dt.date(2022, 1, 15)
@@ -78,19 +79,41 @@ def payment_training_set(spark: SparkSession, base: str) -> DataFrame:
     return md.payment_training_set(_stored(spark, base))
 
 
-def _fare_model(spark: SparkSession, base: str, training: DataFrame):
-    return md.train_fare_model(training, job_dir(spark, "fare_model", base))
+def _current_model(spark: SparkSession, base: str, name: str, train, training: DataFrame | None,
+                   force: bool):
+    """The stored model for this source, trained (and stored) first when needed.
+
+    A manifest of the raw trip files beside the model tells whether it was
+    trained on the current data; scoring and evaluation jobs then reuse it.
+    """
+    path = job_dir(spark, name, base)
+    sources = [_raw_path(base)]
+    if force or not manifest.is_current(spark, f"{path}_manifest", sources):
+        rows = training if training is not None else _training_rows(spark, base, name)
+        model = train(rows, path)
+        manifest.record(spark, f"{path}_manifest", sources)
+        return model
+    return md.load_model(path)
+
+
+def _training_rows(spark: SparkSession, base: str, name: str) -> DataFrame:
+    build = md.fare_training_set if name == "fare_model" else md.payment_training_set
+    return materialize(build(_stored(spark, base)), f"{name}-training")
+
+
+def _fare_model(spark: SparkSession, base: str, training: DataFrame | None = None, force: bool = False):
+    return _current_model(spark, base, "fare_model", md.train_fare_model, training, force)
 
 
-def _payment_model(spark: SparkSession, base: str, training: DataFrame):
-    return md.train_payment_model(training, job_dir(spark, "payment_model", base))
+def _payment_model(spark: SparkSession, base: str, training: DataFrame | None = None, force: bool = False):
+    return _current_model(spark, base, "payment_model", md.train_payment_model, training, force)
 
 
 @job
 def fare_model_train(spark: SparkSession, base: str) -> DataFrame:
     """Fit and store the fare model; training and evaluation row counts with the evaluation R²."""
-    training = materialize(md.fare_training_set(_stored(spark, base)), "fare-training")
-    model = _fare_model(spark, base, training)
+    training = _training_rows(spark, base, "fare_model")
+    model = _fare_model(spark, base, training, force=True)
     r2 = md.fare_metrics(md.predict_fare(model, training.where(F.col("is_eval")))).select("r2_score").scalar()
     return training.agg(F.count_if(~F.col("is_eval")).alias("training_rows"),
                         F.count_if(F.col("is_eval")).alias("eval_rows"), r2.alias("r2_eval"))
@@ -99,8 +122,8 @@ def fare_model_train(spark: SparkSession, base: str) -> DataFrame:
 @job
 def payment_model_train(spark: SparkSession, base: str) -> DataFrame:
     """Fit and store the card-payment model; row counts with the evaluation ROC AUC."""
-    training = materialize(md.payment_training_set(_stored(spark, base)), "payment-training")
-    model = _payment_model(spark, base, training)
+    training = _training_rows(spark, base, "payment_model")
+    model = _payment_model(spark, base, training, force=True)
     auc = md.roc_auc(md.predict_payment(model, training.where(F.col("is_eval"))),
                      "is_credit_card", "probability")
     counts = training.agg(F.count_if(~F.col("is_eval")).alias("training_rows"),
@@ -111,33 +134,31 @@ def payment_model_train(spark: SparkSession, base: str) -> DataFrame:
 @job
 def fare_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
     """Fare-model errors on November: MAE, MSE, median absolute error, R², explained variance."""
-    training = materialize(md.fare_training_set(_stored(spark, base)), "fare-training")
-    model = _fare_model(spark, base, training)
+    model = _fare_model(spark, base)
+    training = md.fare_training_set(_stored(spark, base))
     return md.fare_metrics(md.predict_fare(model, training.where(F.col("is_eval"))))
 
 
 @job
 def payment_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
     """Card-payment model on November: accuracy, precision, recall, F1, log loss, ROC AUC."""
-    training = materialize(md.payment_training_set(_stored(spark, base)), "payment-training")
-    model = _payment_model(spark, base, training)
+    model = _payment_model(spark, base)
+    training = md.payment_training_set(_stored(spark, base))
     return md.payment_metrics(md.predict_payment(model, training.where(F.col("is_eval"))))
 
 
 @job
 def fare_predictions(spark: SparkSession, base: str) -> DataFrame:
     """The first 1,000 November trips scored by the fare model."""
-    kept = _stored(spark, base)
-    model = _fare_model(spark, base, md.fare_training_set(kept))
-    return md.fare_predictions(model, md.scoring_rows(kept))
+    model = _fare_model(spark, base)
+    return md.fare_predictions(model, md.scoring_rows(_stored(spark, base)))
 
 
 @job
 def payment_predictions(spark: SparkSession, base: str) -> DataFrame:
     """The first 1,000 November trips scored by the card-payment model."""
-    kept = _stored(spark, base)
-    model = _payment_model(spark, base, md.payment_training_set(kept))
-    return md.payment_predictions(model, md.scoring_rows(kept))
+    model = _payment_model(spark, base)
+    return md.payment_predictions(model, md.scoring_rows(_stored(spark, base)))
 
 
 @job
@@ -151,10 +172,10 @@ def trips_models_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     """
     stored = _stored(spark, base)
     tp.demand_by_day_hour(stored).createOrReplaceTempView("trip_demand")
-    fare_rows = materialize(md.fare_training_set(stored), "fare-training")
-    pay_rows = materialize(md.payment_training_set(stored), "payment-training")
-    fare = _fare_model(spark, base, fare_rows)
-    pay = _payment_model(spark, base, pay_rows)
+    fare_rows = _training_rows(spark, base, "fare_model")
+    pay_rows = _training_rows(spark, base, "payment_model")
+    fare = _fare_model(spark, base, fare_rows, force=True)
+    pay = _payment_model(spark, base, pay_rows, force=True)
     fare_eval = md.fare_metrics(md.predict_fare(fare, fare_rows.where(F.col("is_eval"))))
     pay_eval = md.payment_metrics(md.predict_payment(pay, pay_rows.where(F.col("is_eval"))))
     scoring = md.scoring_rows(stored)
