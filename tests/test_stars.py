@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starweave.plans import flights as fl
 from starweave.plans import sales as sl
 from starweave.sources.files import read_table
-from tests.conftest import DATA_DIR, tables
+from tests.conftest import tables
 
 
 def test_flight_star_laws(spark, scratch):
@@ -86,7 +86,7 @@ def test_calendar_insert_is_idempotent(spark, scratch):
 
 
 def test_jobs_run_on_odd_rows(spark):
-    odd = os.path.join(DATA_DIR, "..", "odd") if not os.path.isdir(os.path.join(DATA_DIR, "odd")) else os.path.join(DATA_DIR, "odd")
+    odd = tables("odd")
     raw = read_table(spark, odd, "flight_records")
     audit = fl.load_audit(fl.tag_skip_reason(fl.clean_flights(raw))).first()
     assert audit.rows_read == raw.count()
