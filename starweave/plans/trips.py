@@ -69,23 +69,41 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
-    """One pickup day of the stored table; only that day's folder is listed and read."""
-    return read_stored(spark, path).where(F.col(DAY_COLUMN) == F.lit(day))
+    """One pickup day of the stored table; only that day's folder is listed and read.
+
+    The day folder is opened directly (with the table root as base path, so
+    ``pickup_day`` is still a column): no other day folder is even listed,
+    which matters on object stores holding years of days.  A day with no
+    folder gives no rows.
+    """
+    folder = f"{path.rstrip('/')}/{DAY_COLUMN}={day.isoformat()}"
+    try:
+        rows = spark.read.option("basePath", path).parquet(folder)
+    except Exception as err:  # no trips that day
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return read_stored(spark, path).where(F.lit(False))
+    return rows.where(F.col(DAY_COLUMN) == F.lit(day))
 
 
 def scan_cost(spark: SparkSession, raw_path: str, table_path: str, day: dt.date) -> DataFrame:
     """Files and bytes one day's read touches in the raw file and the day-split table.
 
     The raw layout has no day folders, so a day filter still opens every file;
-    the day-split layout prunes to one folder.  File lengths come from the
-    file listing alone (the content column is never read).
+    the day-split read opens one folder.  File lengths come from the file
+    listing alone (the content column is never read).
     """
     raw = (spark.read.format("binaryFile").load(raw_path)
            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
            .select(F.lit("raw").alias("layout"), "files", "bytes"))
-    split = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path)
-             .where(F.col(DAY_COLUMN) == F.lit(day))
-             .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
+    folder = f"{table_path.rstrip('/')}/{DAY_COLUMN}={day.isoformat()}"
+    try:
+        day_files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+    except Exception as err:  # no folder: the read touches nothing
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        day_files = spark.createDataFrame([], "length long")
+    split = (day_files.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
              .select(F.lit("day_split").alias("layout"), "files", "bytes"))
     out = raw.unionByName(split)
     return out.select(F.lit(day).alias("pickup_day"), "layout", F.col("files").cast("bigint"),

@@ -22,7 +22,10 @@ def test_day_scan_reads_one_folder(spark, scratch):
     path = os.path.join(scratch, "trips")
     tp.store_partitioned(tp.in_range(raw), path)
     day = tp.read_day(spark, path, dt.date(2022, 1, 15))
-    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert day.inputFiles() and all("/pickup_day=2022-01-15/" in f for f in day.inputFiles())
+    assert tp.read_day(spark, path, dt.date(2023, 6, 1)).count() == 0
+    pruned = tp.read_stored(spark, path).where(F.col("pickup_day") == dt.date(2022, 1, 15))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_day" in plan and "2022-01-15" in plan
     expected = tp.in_range(raw).where(F.col("pickup_day") == dt.date(2022, 1, 15))
     assert _same(day, expected, raw.columns + ["pickup_day"])
