@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from starweave.llm.decontaminate import find_passages
 from starweave.llm.language_id import identify_languages
 from starweave.llm.line_quality import score_quality
+from starweave.llm.ngram_join import near_duplicates
 from starweave.llm.packing import pack, tokenize
+from starweave.llm.quality_rules import apply_quality_rules
 from starweave.llm.toxicity import detect_toxicity
+from starweave.llm.url_filter import filter_urls
 from starweave.sources.files import read_table
 
 
@@ -72,3 +75,22 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = tokenize(read_table(spark, base, "documents").select("doc_id", "text"), ranks, keep_ids=False)
     return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+    pages = read_table(spark, base, "pages").select("page_id", "url")
+    return filter_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def rule_based_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of every document and whether it meets the rules of its language and source."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang", "source")
+    return apply_quality_rules(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Group of every document among texts that share three quarters of their five-word shingles."""
+    return near_duplicates(read_table(spark, base, "documents").select("doc_id", "text"))
