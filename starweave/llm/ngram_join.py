@@ -3,9 +3,9 @@
 A text is the set of its distinct n-grams, ordered from rare to frequent by a
 sketch of their counts over all texts.  Two sets that are similar enough share
 an n-gram among the first few of each (their prefixes), so texts are joined on
-prefix n-grams only.  Texts connected that way form a neighbourhood; inside it
-length, positional and suffix filters leave few pairs, and each of those is
-verified once.
+prefix n-grams only.  Length and positional filters and the number of shared
+prefix n-grams leave few candidates.  Texts connected by candidates form a
+neighbourhood, in which a suffix filter follows and each pair is verified once.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ _PART = COUNTERS // PARTS
 _LOW = np.uint64((1 << 56) - 1)
 #: Level (8 per doubling of the count) from which an n-gram's rows go to several tasks.
 CROWDED = 8 * 20
+#: Texts that share a prefix n-gram up to which it is joined pair by pair; more are joined to one of them.
+PAIRWISE = 16
 #: Bytes of n-gram sets that one side of a comparison holds.
 BLOCK_BYTES = 4 << 20
 
@@ -110,11 +112,14 @@ def _prefix(size: int, percent: int) -> int:
 
 
 def _postings(docs: DataFrame, levels, text: str, ngram: int, percent: int) -> DataFrame:
-    """A row per text and prefix n-gram: token, salt, key.  Equal sets of one task appear once."""
+    """A row per text and prefix n-gram: token, salt, key, and the set's size and the token's place in it.
+
+    Equal sets of one task appear once.
+    """
     def run(batches):
         seen = set()
         for batch in batches:
-            tokens, keys, sizes = [], [], []
+            tokens, keys, places = [], [], []
             for found in ngram_sets(texts(batch, text), ngram):
                 key = int(mix(np.array([found.sum(dtype=np.uint64)]))[0].astype(np.int64))
                 if len(found) and key not in seen:
@@ -122,13 +127,37 @@ def _postings(docs: DataFrame, levels, text: str, ngram: int, percent: int) -> D
                     first = _rare_first(found, levels.value)[:_prefix(len(found), percent)]
                     tokens.append(first)
                     keys.append(key)
-                    sizes.append(len(first))
+                    places.append(np.arange(len(first)) + (len(found) << 32))
             if tokens:
-                token, key = np.concatenate(tokens), np.repeat(np.array(keys, np.int64), sizes)
+                token, key = np.concatenate(tokens), np.repeat(np.array(keys, np.int64), [len(x) for x in tokens])
                 spread = np.maximum((token >> np.uint64(56)).astype(np.int64) - CROWDED, 0) // 8
-                yield pa.RecordBatch.from_pydict({"token": token.view(np.int64), "salt": (key & ((1 << spread) - 1)).astype(np.int32), "key": key})
+                yield pa.RecordBatch.from_pydict({"token": token.view(np.int64), "salt": (key & ((1 << spread) - 1)).astype(np.int32),
+                                                  "key": key, "at": np.concatenate(places)})
+
+    return docs.select(text).mapInArrow(run, "token bigint, salt int, key bigint, at bigint")
 
-    return docs.select(text).mapInArrow(run, "token bigint, salt int, key bigint")
+
+def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a``, ``b`` that connect any two texts whose sets may be similar enough.
+
+    A pair that shares a frequent prefix n-gram is connected through its hub.
+    Any other is joined on all prefix n-grams it shares, so their number plus
+    what can follow the prefixes bounds its overlap.
+    """
+    tokens = shared.groupBy("token").agg(F.count("*").alias("texts"), F.min("key").alias("hub"))
+    rows = materialize(shared.join(tokens, "token").select(
+        "token", "key", "texts", "hub", F.shiftright("at", 32).alias("n"), F.col("at").bitwiseAND((1 << 32) - 1).alias("place")), "prefixes")
+    hubs = rows.where((F.col("texts") > PAIRWISE) & (F.col("key") != F.col("hub"))).select(F.col("key").alias("a"), F.col("hub").alias("b"))
+    few = rows.where(F.col("texts") <= PAIRWISE)
+    x = few.select("token", F.col("key").alias("a"), F.col("n").alias("n"), F.col("place").alias("i"))
+    y = few.select("token", F.col("key").alias("b"), F.col("n").alias("m"), F.col("place").alias("j"))
+    least = F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent))
+    similar = (F.col("a") < F.col("b")) & (100 * F.col("m") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("m"))
+    reaches = F.least("i", "j") + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) >= least
+    pairs = x.join(y, (x["token"] == y["token"]) & similar & reaches).groupBy("a", "b").agg(
+        F.count("*").alias("both"), F.first("n").alias("n"), F.first("m").alias("m"))
+    after = F.ceil(percent * F.greatest("n", "m") / 100) - 1
+    return pairs.where(F.col("both") + after >= least).select("a", "b").union(hubs)
 
 
 def similar_pairs(keys: np.ndarray, sets: list[np.ndarray], block: np.ndarray, percent: int = PERCENT):
@@ -192,10 +221,9 @@ def near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str = "text
     shared = (_postings(docs, levels, text, ngram, percent)
               .withColumns({"first": F.min("key").over(token), "last": F.max("key").over(token)})
               .where((F.col("first") != F.col("last")) | (F.shiftrightunsigned("token", 56) >= CROWDED + 8))
-              .groupBy("token", "salt", "key").agg(F.lit(1)))
-    shared = materialize(shared.select("token", "key"), "prefixes")
-    hub = shared.groupBy("token").agg(F.min("key").alias("hub"))
-    near = connected_components(shared.join(hub, "token").select(F.col("key").alias("a"), F.col("hub").alias("b")))
+              .groupBy("token", "salt", "key").agg(F.first("at").alias("at")))
+    shared = materialize(shared.select("token", "key", "at"), "shared-ngrams")
+    near = connected_components(_candidates(shared, percent))
     links = _verify(docs, members, near, levels, identity, text, ngram, percent)
     roots = connected_components(links)
     placed = members.join(roots, members["key"] == roots["node"], "left").select(
