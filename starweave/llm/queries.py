@@ -17,6 +17,7 @@ from starweave.llm.line_quality import score_quality
 from starweave.llm.ngram_join import near_duplicates
 from starweave.llm.packing import pack, tokenize
 from starweave.llm.quality_rules import apply_quality_rules
+from starweave.llm.suffix_dedup import remove_repeats
 from starweave.llm.toxicity import detect_toxicity
 from starweave.llm.url_filter import filter_urls
 from starweave.sources.files import read_table
@@ -94,3 +95,10 @@ def rule_based_quality(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Group of every document among texts that share three quarters of their five-word shingles."""
     return near_duplicates(read_table(spark, base, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes of every document that lie in long passages found elsewhere, and a digest of the rest."""
+    found = remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans",
+                        F.sha2("unique.kept", 256).alias("kept_sha256"))
