@@ -1,2 +1,75 @@
-"""Training-data pipeline (stages follow as operators are ready)."""
-STAGES = []
+"""Pipeline from raw documents to packed training sequences.
+
+Each stage takes a session, the documents that the stage before it kept, and
+the folder of tables, and returns documents of the same columns; the last one
+returns the places of their tokens.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starweave.llm.decontaminate import find_passages
+from starweave.llm.language_id import identify_languages
+from starweave.llm.ngram_join import near_duplicates
+from starweave.llm.packing import pack, tokenize
+from starweave.llm.suffix_dedup import remove_repeats
+from starweave.operators.stage import materialize
+from starweave.sources.files import read_table
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without any letter, whose language can't be told."""
+    found = identify_languages(docs, docs.where("lang is not null"))
+    return found.where(F.col("detected.language") != "und").select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents that share three quarters of their word shingles, keep the one with the smallest id."""
+    groups = near_duplicates(docs.select("doc_id", "text"))
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 400 bytes or more that occur elsewhere; drop documents of which nothing is left.
+
+    Bytes of a character that a cut has split are dropped too.
+    """
+    found = remove_repeats(docs)
+    # Bytes that are no whole character become U+FFFD; texts that lost nothing stay as they are.
+    rest = F.regexp_replace(F.make_valid_utf8(F.col("unique.kept").cast("string")), "\ufffd", "")
+    text = F.when(F.col("unique.n_removed") > 0, rest).otherwise(F.col("text"))
+    cut = found.withColumn("text", text).where((F.col("unique.n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that contain a passage of a benchmark item."""
+    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("passages.spans") == 0).select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every document's pieces and their places in sequences of 1024."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack(tokenize(docs.select("doc_id", "text"), ranks))
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("near-duplicates", keep_one_of_each_group),
+    ("repeated-passages", cut_repeated_passages),
+    ("decontamination", drop_benchmark_leaks),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table; each result is stored and read again."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir), name)
+    return docs

@@ -18,6 +18,7 @@ from starweave.llm.ngram_join import near_duplicates
 from starweave.llm.packing import pack, tokenize
 from starweave.llm.quality_rules import apply_quality_rules
 from starweave.llm.suffix_dedup import remove_repeats
+from starweave.llm.text_likelihood import score_texts
 from starweave.llm.toxicity import detect_toxicity
 from starweave.llm.url_filter import filter_urls
 from starweave.sources.files import read_table
@@ -102,3 +103,10 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     found = remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"))
     return found.select("doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans",
                         F.sha2("unique.kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document, learned from six of seven folds."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return score_texts(docs, docs.where(fold(7) != 2), pieces).select("doc_id", (fold(7) == 2).alias("held_out"), "likelihood.*")
