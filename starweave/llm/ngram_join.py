@@ -246,7 +246,8 @@ def _verify(docs, members, near, levels, identity, text, ngram, percent) -> Data
             found = [_rare_first(s, levels.value).tobytes() for s in ngram_sets(texts(batch, "text"), ngram)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())], names=["near", "key", "blocks", "tokens"])
 
-    rows = docs.select(F.col(identity).alias("_id"), F.col(text).alias("text")).join(chosen, "_id").select("near", "key", "blocks", "text")
+    # The chosen ids grow with the texts, so this join is a shuffled one at every size.
+    rows = docs.select(F.col(identity).alias("_id"), F.col(text).alias("text")).join(chosen.hint("merge"), "_id").select("near", "key", "blocks", "text")
     rows = rows.mapInArrow(sets, "near bigint, key bigint, blocks int, tokens binary")
     own = F.pmod(F.xxhash64("key"), F.col("blocks").cast("bigint")).cast("int")
     # Every two blocks meet once; a block meets itself together with no other.
