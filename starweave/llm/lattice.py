@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from math import exp, log
 
 #: Marks the start of a word in the vocabulary.
@@ -11,49 +10,36 @@ MARK = "▁"
 BYTES = [f"<0x{b:02X}>" for b in range(256)]
 
 
-def _sum(terms: list[float]) -> float:
-    top = max(terms)
-    return top if len(terms) == 1 else top + log(sum(exp(t - top) for t in terms))
-
-
 class Lattice:
-    """Natural-log piece scores; the scores' exponentials sum to one at most."""
+    """Segmentations over pieces with natural-log scores, which include all ``BYTES``."""
 
     def __init__(self, scores: dict[str, float]) -> None:
-        self.scores = scores
-        self.longest = max((len(p) for p in scores if not p.startswith("<0x")), default=1)
-
-    def _edges(self, text: str, end: int):
-        """Pieces that end at ``end``: (start, name or character, score)."""
-        scores = self.scores
-        for start in range(max(0, end - self.longest), end):
-            score = scores.get(text[start:end])
-            if score is not None:
-                yield start, text[start:end], score
-        if text[end - 1] not in scores:
-            yield end - 1, None, sum(scores[BYTES[b]] for b in text[end - 1].encode())
-
-    def _forward(self, text: str) -> list[float]:
-        reach = [0.0]
-        for end in range(1, len(text) + 1):
-            reach.append(_sum([reach[start] + score for start, _, score in self._edges(text, end)]))
-        return reach
+        self.bytes = [scores[b] for b in BYTES]
+        pieces = {p: s for p, s in scores.items() if not p.startswith("<0x")}
+        # Beginnings of pieces that are no pieces themselves have no score.
+        self.steps = {p[:k]: None for p in pieces for k in range(1, len(p))} | pieces
 
     def score(self, word: str) -> float:
-        """Log probability of a word, all segmentations together."""
-        return self._forward(MARK + word)[-1]
-
-    def expect(self, word: str, times: float, into: defaultdict) -> None:
-        """Add how often each piece is expected in ``times`` occurrences of a word."""
-        text = MARK + word
-        reach = self._forward(text)
-        behind: list[list[float]] = [[] for _ in reach]
-        behind[-1].append(0.0)
-        for end in range(len(text), 0, -1):
-            if behind[end]:
-                rest = _sum(behind[end])
-                for start, piece, score in self._edges(text, end):
-                    behind[start].append(rest + score)
-                    share = times * exp(reach[start] + score + rest - reach[-1])
-                    for name in [piece] if piece else [BYTES[b] for b in text[start].encode()]:
-                        into[name] += share
+        """Log probability of a word: the forward recursion over its characters."""
+        text, steps = MARK + word, self.steps
+        size, reach = len(text), 0.0
+        terms: list[list[float]] = [[] for _ in range(size + 1)]
+        for start in range(size):
+            if start:
+                own = terms[start]
+                if len(own) == 1:
+                    reach = own[0]
+                else:
+                    top = max(own)
+                    reach = top + log(sum([exp(t - top) for t in own]))
+                terms[start] = ()
+            if steps.get(text[start]) is None:
+                terms[start + 1].append(reach + sum(self.bytes[b] for b in text[start].encode()))
+            for end in range(start + 1, size + 1):
+                score = steps.get(text[start:end], 0)
+                if score == 0:
+                    break
+                if score is not None:
+                    terms[end].append(reach + score)
+        top = max(terms[size])
+        return top + log(sum([exp(t - top) for t in terms[size]]))
