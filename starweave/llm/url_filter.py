@@ -17,8 +17,8 @@ from starweave.operators.stage import materialize
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters", "hyphens"]
 #: Parts of a URL whose share of blocked training URLs is a feature.
-SUFFIXES = {"domain_suffix": F.substring_index("host", ".", -1), "host_suffix": F.substring_index("host", ".", -2),
-            "section": F.get(F.split("path", "/"), F.lit(1)), "file_suffix": F.regexp_extract("path", r"\.([A-Za-z0-9]{1,8})$", 1)}
+SUFFIXES = {"domain_suffix": "substring_index(host, '.', -1)", "host_suffix": "substring_index(host, '.', -2)",
+            "section": "get(split(path, '/'), 1)", "file_suffix": "regexp_extract(path, '[.]([A-Za-z0-9]{1,8})$', 1)"}
 #: Labelled URLs that the trees are fitted on, about.
 SAMPLE_ROWS = 20_000
 
@@ -51,7 +51,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     values = [size.cast("double"), F.length("host").cast("double"), F.size(F.split("path", "/")).cast("double"),
               F.size(F.split("host", r"\.")).cast("double"), F.when(size > 0, count("[0-9]") / size).otherwise(0.0),
               F.when(size > 0, entropy).otherwise(0.0), count("[?&][^=&#]+="), count("-")]
-    return urls.withColumns(dict(zip(FEATURES, values)) | {k: F.coalesce(v, F.lit("")) for k, v in SUFFIXES.items()})
+    return urls.withColumns(dict(zip(FEATURES, values)) | {k: F.coalesce(F.expr(v), F.lit("")) for k, v in SUFFIXES.items()})
 
 
 def _rates(labelled: DataFrame, name: str, strength: float = 20.0) -> DataFrame:
