@@ -60,7 +60,7 @@ def calendar_parts(d: Column | str) -> dict[str, Column]:
 
 def utc_stamp_text(ts: Column | str) -> Column:
     """An instant as ISO-8601 UTC text, e.g. ``2024-01-31T08:05:00Z``."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
 def run_id(ts: Column | str) -> Column:

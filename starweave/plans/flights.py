@@ -57,7 +57,10 @@ GENDER_CODES = {"M": "MASCULINO", "F": "FEMENINO"}
 
 # The two departure/arrival layouts found in the export: day-first 24-hour and
 # month-first 12-hour with AM/PM.
-DATETIME_FORMATS = ["dd/MM/yyyy HH:mm", "MM-dd-yyyy hh:mm a"]
+DATETIME_FORMATS = ["d/M/yyyy H:mm", "M-d-yyyy h:mm a"]
+
+#: Raise this when the cleaning rules change, so stored stars are loaded again.
+RULES_VERSION = 2
 
 # Counts that default to zero when missing.
 ZERO_FILLED = ["duration_min", "delay_min", "bags_total", "bags_checked"]
@@ -318,11 +321,10 @@ def current_star(spark: SparkSession, raw_path: str, out_dir: str, force: bool =
     load instead of each revalidating every raw row.  A manifest of the raw
     source's file listing tells whether the stored star is current.
     """
-    manifest_path = f"{out_dir.rstrip('/')}/_manifest"
-    if force or not manifest.is_current(spark, manifest_path, [raw_path]):
-        load_star(spark, spark.read.parquet(raw_path), out_dir)
-        manifest.record(spark, manifest_path, [raw_path])
-    return StoredFlightStar(spark, out_dir)
+    def load(folder: str) -> None:
+        load_star(spark, spark.read.parquet(raw_path), folder)
+
+    return StoredFlightStar(spark, manifest.current_folder(spark, out_dir, [raw_path], RULES_VERSION, load, force))
 
 
 # ---------------------------------------------------------------- reports

@@ -165,8 +165,8 @@ def fare_metrics(scored: DataFrame) -> DataFrame:
     return stats.select(
         "mean_absolute_error", "mean_squared_error",
         F.col("_median_ae").cast("double").alias("median_absolute_error"),
-        (1 - F.col("_sse") / F.col("_sst")).alias("r2_score"),
-        (1 - F.col("_var_err") / F.col("_var_y")).alias("explained_variance"))
+        (1 - F.try_divide("_sse", "_sst")).alias("r2_score"),
+        (1 - F.try_divide("_var_err", "_var_y")).alias("explained_variance"))
 
 
 def roc_auc(scored: DataFrame, label: str, score: str) -> float:
@@ -190,12 +190,12 @@ def payment_metrics(scored: DataFrame) -> DataFrame:
         F.count_if(pred == y).alias("hit"),
         F.avg(F.when(y == 1, -F.log(q)).otherwise(-F.log(1 - q))).alias("log_loss"))
     auc = roc_auc(scored, "is_credit_card", "probability")
-    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
-    recall = F.col("tp") / (F.col("tp") + F.col("fn"))
+    precision = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
+    recall = F.try_divide(F.col("tp"), F.col("tp") + F.col("fn"))
     return stats.select(
         (F.col("hit") / F.col("n")).alias("accuracy"), precision.alias("precision"),
         recall.alias("recall"),
-        (2 * precision * recall / (precision + recall)).alias("f1_score"),
+        F.try_divide(2 * precision * recall, precision + recall).alias("f1_score"),
         "log_loss", F.lit(auc).cast("double").alias("roc_auc"))
 
 

@@ -11,6 +11,8 @@ drill-down) run over the fact joined to its dimensions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -213,6 +215,8 @@ def load_star(spark: SparkSession, db: DataFrame, wb: DataFrame, out_dir: str,
     return stored
 
 
+#: Raise this when the cleaning rules change, so stored stars are loaded again.
+RULES_VERSION = 1
 STAR_TABLES = ["dim_customer", "dim_product", "dim_calendar", "rejected_lines", "fact_sales"]
 
 
@@ -240,12 +244,10 @@ def current_star(spark: SparkSession, source_paths: list[str], out_dir: str,
     Cube reads share one load: a manifest of the sources' file listings
     tells whether the stored star is current.
     """
-    manifest_path = f"{out_dir.rstrip('/')}/_manifest"
-    if force or not manifest.is_current(spark, manifest_path, source_paths):
-        db, wb = (spark.read.parquet(p) for p in source_paths)
-        load_star(spark, db, wb, out_dir)
-        manifest.record(spark, manifest_path, source_paths)
-    return StoredSalesStar(spark, out_dir)
+    def load(folder: str) -> None:
+        load_star(spark, *(spark.read.parquet(p) for p in source_paths), folder)
+
+    return StoredSalesStar(spark, manifest.current_folder(spark, out_dir, source_paths, RULES_VERSION, load, force))
 
 
 def star_join(fact: DataFrame, calendar_dim: DataFrame, customer_dim: DataFrame,
@@ -327,18 +329,17 @@ def duplicate_dimension_keys(star: SalesStar) -> DataFrame:
     return cust.unionByName(prod)
 
 
-def reconcile_totals(star: SalesStar) -> DataFrame:
-    """Source total against loaded plus rejected, in one pass over the tagged union."""
+def reconcile_totals(source: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Source total against loaded plus rejected, each summed over its own table."""
     zero = F.lit(0).cast("decimal(38,2)")
-    net = F.col("net_amount").cast("decimal(38,2)")
-    ok = F.col("reject_reason").isNull()
-    sums = star.tagged.agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.count_if(ok).alias("loaded_rows"),
-        F.count_if(~ok).alias("rejected_rows"),
-        F.coalesce(F.sum(net), zero).alias("s"),
-        F.coalesce(F.sum(F.when(ok, net)), zero).alias("l"),
-        F.coalesce(F.sum(F.when(~ok, net)), zero).alias("r"))
+    parts = {"s": source, "l": loaded, "r": rejected}
+    rows = reduce(DataFrame.unionByName, (
+        df.select(F.lit(part).alias("part"), F.col("net_amount").cast("decimal(38,2)").alias("net")) for part, df in parts.items()))
+    own = {part: F.col("part") == part for part in parts}
+    sums = rows.agg(
+        F.count_if(own["s"]).alias("source_rows"), F.count_if(own["l"]).alias("loaded_rows"),
+        F.count_if(own["r"]).alias("rejected_rows"),
+        *(F.coalesce(F.sum(F.when(flag, F.col("net"))), zero).alias(part) for part, flag in own.items()))
     return sums.select(
         "source_rows", "loaded_rows", "rejected_rows",
         F.col("s").cast("decimal(38,2)").alias("source_net_amount"),

@@ -37,8 +37,8 @@ def in_range(raw: DataFrame, start: dt.datetime = RANGE_START, end: dt.datetime
     the Parquet scan as a pushed predicate.
     """
     ts = F.col("pickup_datetime")
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    # Text, not an instant: an instant would shift with the machine's time zone.
+    lo, hi = (F.lit(str(bound)).cast("timestamp_ntz") for bound in (start, end))
     return raw.where((ts >= lo) & (ts <= hi)).withColumn(DAY_COLUMN, F.to_date(ts))
 
 
@@ -212,8 +212,9 @@ def ensure_stored(spark: SparkSession, raw_path: str, table_path: str,
     """
     manifest_path = f"{table_path.rstrip('/')}_manifest"
     if force or not manifest.is_current(spark, manifest_path, [raw_path]):
+        found = manifest.seen(spark, [raw_path])
         store_partitioned(in_range(spark.read.parquet(raw_path)), table_path, partitions)
-        manifest.record(spark, manifest_path, [raw_path])
+        manifest.record(spark, manifest_path, found)
     return read_stored(spark, table_path)
 
 

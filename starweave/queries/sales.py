@@ -59,8 +59,9 @@ def sales_rejected_lines(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def sales_reconcile_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Source net amount against loaded plus rejected amounts (the difference must be zero)."""
-    return sl.reconcile_totals(_star(spark, base))
+    """Source net amount against the stored star's loaded plus rejected amounts (the difference must be zero)."""
+    stored = _stored(spark, base)
+    return sl.reconcile_totals(sl.sources_union(*sl.read_sources(spark, base)), stored.fact, stored.rejected)
 
 
 @job

@@ -89,9 +89,10 @@ def _current_model(spark: SparkSession, base: str, name: str, train, training: D
     path = job_dir(spark, name, base)
     sources = [_raw_path(base)]
     if force or not manifest.is_current(spark, f"{path}_manifest", sources):
+        found = manifest.seen(spark, sources)
         rows = training if training is not None else _training_rows(spark, base, name)
         model = train(rows, path)
-        manifest.record(spark, f"{path}_manifest", sources)
+        manifest.record(spark, f"{path}_manifest", found)
         return model
     return md.load_model(path)
 

@@ -21,9 +21,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """Read a headed CSV file or folder; a missing path is an error.
 
     Without a schema the columns are read as text, which is what the cleaning
-    steps expect; inference would need an extra pass over the data.
+    steps expect; inference would need an extra pass over the data.  Quoted
+    values may hold line breaks, so a file is read by one task; large exports
+    should have many files.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -81,3 +81,18 @@ def test_range_upper_bound_is_midnight(spark):
     df = spark.createDataFrame([(dt.datetime(2022, 12, 31, 0, 0, 0),), (dt.datetime(2022, 12, 31, 0, 0, 1),),
                                 (dt.datetime(2021, 12, 31, 23, 59, 59),)], "pickup_datetime timestamp_ntz")
     assert [r[0] for r in in_range(df).collect()] == [dt.datetime(2022, 12, 31)]
+
+
+def test_single_digit_dates_and_utc_stamps(spark):
+    from starweave.functions.dates import utc_stamp_text
+    from starweave.plans.flights import DATETIME_FORMATS
+
+    rows = spark.createDataFrame([("3/4/2024 9:05",), ("03/04/2024 09:05",), ("4-3-2024 9:05 AM",)], "t string")
+    parsed = F.coalesce(*(F.try_to_timestamp("t", F.lit(f)) for f in DATETIME_FORMATS))
+    assert {str(r[0]) for r in rows.select(F.date_format(parsed, "yyyy-MM-dd HH:mm")).collect()} == {"2024-04-03 09:05"}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stamp = spark.range(1).select(utc_stamp_text(F.timestamp_seconds(F.lit(0)))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert stamp == "1970-01-01T00:00:00Z"

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starweave.plans import flights as fl
 from starweave.plans import sales as sl
+from starweave.sources import manifest
 from starweave.sources.files import read_table
 from tests.conftest import tables
 
@@ -44,9 +46,12 @@ def test_sales_star_laws(spark, scratch):
     stored = sl.load_star(spark, db, wb, scratch)
     fact = stored["fact_sales"]
     star = sl.build_star(spark, db, wb)
-    rec = sl.reconcile_totals(star).first()
+    rec = sl.reconcile_totals(star.union, fact, stored["rejected_lines"]).first()
     assert rec.difference == 0 and rec.source_rows == rec.loaded_rows + rec.rejected_rows
     assert fact.count() == rec.loaded_rows
+    largest = fact.orderBy(F.desc("net_amount")).first().sale_sk
+    lost = fact.where(F.col("sale_sk") != largest)
+    assert sl.reconcile_totals(star.union, lost, stored["rejected_lines"]).first().difference != 0
     assert stored["rejected_lines"].count() == rec.rejected_rows
     joined = sl.star_join(fact, stored["dim_calendar"], stored["dim_customer"], stored["dim_product"])
     assert joined.count() == fact.count()
@@ -91,4 +96,24 @@ def test_jobs_run_on_odd_rows(spark):
     audit = fl.load_audit(fl.tag_skip_reason(fl.clean_flights(raw))).first()
     assert audit.rows_read == raw.count()
     db, wb = sl.read_sources(spark, odd)
-    assert sl.reconcile_totals(sl.build_star(spark, db, wb)).first().difference == 0
+    star = sl.build_star(spark, db, wb)
+    assert sl.reconcile_totals(star.union, star.accepted, star.rejected).first().difference == 0
+
+
+def test_a_stopped_load_leaves_the_stored_star_in_use(spark, scratch):
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    spark.range(3).write.parquet(source)
+    first = manifest.current_folder(spark, out, [source], 1, lambda folder: spark.range(5).write.parquet(folder))
+
+    def stops(folder):
+        spark.range(1).write.parquet(folder)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        manifest.current_folder(spark, out, [source], 1, stops, force=True)
+    assert manifest.current_folder(spark, out, [source], 1, stops) == first and spark.read.parquet(first).count() == 5
+    with pytest.raises(RuntimeError):  # other cleaning rules
+        manifest.current_folder(spark, out, [source], 2, stops)
+    spark.range(9).write.mode("append").parquet(first)
+    with pytest.raises(RuntimeError):  # the stored files are not those of the load
+        manifest.current_folder(spark, out, [source], 1, stops)
