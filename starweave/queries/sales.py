@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starweave.queries import job
 from starweave.plans import sales as sl
@@ -100,6 +101,21 @@ def sales_rollup_customer(spark: SparkSession, base: str) -> DataFrame:
     return sl.rollup_customer(_stored(spark, base).joined())
 
 
+@job
+def sales_monthly_net_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Net sales amount per customer segment and month.
+
+    The fact is summed by customer and month before the customer's segment is
+    joined, so the join sees members and not sales lines.
+    """
+    star = _stored(spark, base)
+    sums = star.fact.groupBy("customer_sk", F.floor(F.col("date_sk") / 100).alias("month_key")).agg(F.sum("net_amount").alias("net"))
+    rows = sums.join(star.customer.select("customer_sk", "customer_segment"), "customer_sk")
+    return rows.groupBy("customer_segment", F.floor(F.col("month_key") / 100).cast("int").alias("year"),
+                        (F.col("month_key") % 100).cast("int").alias("month")).agg(
+        F.sum("net").cast("decimal(28,2)").alias("net_amount"))
+
+
 @job
 def sales_cube_cross(spark: SparkSession, base: str) -> DataFrame:
     """Cube measures for every combination of category, customer segment and year."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starweave.plans import flights as fl
 from starweave.plans import sales as sl
+from starweave.queries import sales
 from starweave.sources import manifest
 from starweave.sources.files import read_table
 from tests.conftest import tables
@@ -117,3 +118,10 @@ def test_a_stopped_load_leaves_the_stored_star_in_use(spark, scratch):
     spark.range(9).write.mode("append").parquet(first)
     with pytest.raises(RuntimeError):  # the stored files are not those of the load
         manifest.current_folder(spark, out, [source], 1, stops)
+
+
+def test_monthly_net_by_segment_equals_the_joined_star(spark):
+    found = {tuple(r) for r in sales.sales_monthly_net_by_segment(spark, tables()).collect()}
+    joined = sales.sales_star_join(spark, tables()).groupBy("customer_segment", "year", "month").agg(F.sum("net_amount"))
+    by_month = {(r[0], r[1], r[2]): r[3] for r in joined.collect()}
+    assert {r[:3]: r[3] for r in found} == by_month
