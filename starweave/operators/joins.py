@@ -54,8 +54,7 @@ def lookup_surrogate_key(rows: DataFrame, dim: DataFrame, business_key: str, sk:
                          on_miss: str = "error", broadcast: bool = False) -> DataFrame:
     """Attach the lowest surrogate key of each business key; never adds rows.
 
-    ``on_miss='error'`` stops the job when a non-null key has no member; the
-    check sits in a filter so the optimizer cannot prune it away.
+    ``on_miss='error'`` stops the job when a non-null key has no member.
     """
     out = out or sk
     rows_key = rows_key or business_key
@@ -65,12 +64,18 @@ def lookup_surrogate_key(rows: DataFrame, dim: DataFrame, business_key: str, sk:
     if broadcast:
         keys = broadcast_if_small(keys)
     joined = rows.join(keys, rows_key, "left")
-    if on_miss == "error":
-        miss = F.col(out).isNull() & F.col(rows_key).isNotNull()
-        check = F.when(miss, F.raise_error(F.concat(
-            F.lit(f"no {business_key} member for "), F.col(rows_key).cast("string")))).otherwise(F.lit(True))
-        joined = joined.where(check.cast("boolean"))
-    return joined
+    return require_member(joined, rows_key, out) if on_miss == "error" else joined
+
+
+def require_member(joined: DataFrame, key: str, sk: str) -> DataFrame:
+    """The rows of a left join, or an error when a non-null ``key`` found no ``sk``.
+
+    The check sits in a filter so the optimizer cannot prune it away.
+    """
+    miss = F.col(sk).isNull() & F.col(key).isNotNull()
+    check = F.when(miss, F.raise_error(F.concat(
+        F.lit(f"no {sk} for {key} "), F.col(key).cast("string")))).otherwise(F.lit(True))
+    return joined.where(check.cast("boolean"))
 
 
 def join_role(rows: DataFrame, dim: DataFrame, dim_key: str, dim_value: str,

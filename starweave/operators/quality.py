@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,19 @@ def orphan_rows(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) ->
     return fact.join(keys, fact_key, "left_anti")
 
 
+def require_foreign_keys(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> None:
+    """Stop when a key of ``fact`` has no dimension row.
+
+    ``dims`` maps each key column to its dimension and that one's key.  Only
+    distinct keys are compared, and one orphan is enough to stop.
+    """
+    orphans = [orphan_rows(fact.select(key).distinct(), dim, key, dim_key).select(
+        F.lit(key).alias("key"), F.col(key).cast("string").alias("value")) for key, (dim, dim_key) in dims.items()]
+    found = reduce(DataFrame.unionByName, orphans).first()
+    if found:
+        raise ValueError(f"the fact's {found.key} {found.value} has no dimension row")
+
+
 def reason_counts(tagged: DataFrame, reason: str, reasons: list[str]) -> DataFrame:
     """One row: rows read, rows passed (null reason) and one count per reason."""
     aggs = [F.count(F.lit(1)).alias("rows_read"),

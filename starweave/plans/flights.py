@@ -25,11 +25,11 @@ from starweave.operators.clean import (
 from starweave.operators.dimensions import (
     first_seen_dimension, observed_dates_dimension, shared_dimension,
 )
-from starweave.operators.joins import broadcast_if_small, hot_keys, join_dimension
+from starweave.operators.joins import broadcast_if_small, hot_keys, join_dimension, join_role, require_member
 from starweave.operators.keys import rank_rows, with_dense_key
 from starweave.operators.olap import hierarchy_rollup
 from starweave.operators.quality import (
-    Rule, first_failure, fits_decimal, max_length, reason_counts, required, rule_violations,
+    Rule, first_failure, fits_decimal, max_length, reason_counts, require_foreign_keys, required, rule_violations,
 )
 from starweave.operators.relational import top_k
 from starweave.operators.stage import materialize as stage
@@ -247,19 +247,22 @@ def build_star(raw: DataFrame, materialize: bool = True) -> FlightStar:
 
 
 def fact_table(star: FlightStar) -> DataFrame:
-    """One fact row per loaded row with its dimension keys, numbered by record id."""
+    """One fact row per loaded row with its dimension keys, numbered by record id.
+
+    A row whose airline, passenger or airport has no member stops the job.
+    """
     rows = star.loaded
     airline = broadcast_if_small(star.airline.select("airline_code", "airline_sk"))
     airport = broadcast_if_small(star.airport)
     passenger = star.passenger.select("passenger_id", "passenger_sk")
-    joined = (join_dimension(rows.join(airline, "airline_code"), passenger, "passenger_id",
-                             hot=hot_keys(rows, "passenger_id"))
-              .join(airport.select(F.col("airport_code").alias("origin_airport"),
-                                   F.col("airport_sk").alias("origin_airport_sk")), "origin_airport")
-              .join(airport.select(F.col("airport_code").alias("destination_airport"),
-                                   F.col("airport_sk").alias("destination_airport_sk")),
-                    "destination_airport")
-              .withColumn("date_sk", date_key(F.to_date("departure_ts"))))
+    joined = join_dimension(rows.join(airline, "airline_code", "left"), passenger, "passenger_id", "left",
+                            hot=hot_keys(rows, "passenger_id"))
+    for role in ("origin_airport", "destination_airport"):
+        joined = join_role(joined, airport, "airport_code", "airport_sk", role, f"{role}_sk")
+    for key, sk in (("airline_code", "airline_sk"), ("passenger_id", "passenger_sk"),
+                    ("origin_airport", "origin_airport_sk"), ("destination_airport", "destination_airport_sk")):
+        joined = require_member(joined, key, sk)
+    joined = joined.withColumn("date_sk", date_key(F.to_date("departure_ts")))
     numbered = with_dense_key(joined.select(*FACT_COLUMNS[1:]), "flight_sk", [F.col("record_id").asc()])
     return numbered.select(*FACT_COLUMNS)
 
@@ -289,6 +292,10 @@ def load_star(spark: SparkSession, raw: DataFrame, out_dir: str,
     write_parquet(load_audit(star.tagged), f"{base}/load_audit")
     stored["fact_flights"] = spark.read.parquet(f"{base}/fact_flights")
     stored["load_audit"] = spark.read.parquet(f"{base}/load_audit")
+    airport = (stored["dim_airport"], "airport_sk")
+    require_foreign_keys(stored["fact_flights"], {
+        "airline_sk": (stored["dim_airline"], "airline_sk"), "passenger_sk": (stored["dim_passenger"], "passenger_sk"),
+        "origin_airport_sk": airport, "destination_airport_sk": airport, "date_sk": (stored["dim_date"], "date_sk")})
     if database:
         publish_tables(spark, database, {name: f"{base}/{name}" for name in stored})
     return stored

@@ -15,6 +15,7 @@ from functools import reduce
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +25,10 @@ from starweave.functions.text import blank_to_null
 from starweave.operators.dimensions import (
     calendar_dimension, missing_calendar_rows, sorted_distinct_dimension,
 )
-from starweave.operators.joins import broadcast_if_small, hot_keys, join_dimension
+from starweave.operators.joins import broadcast_if_small, hot_keys, join_dimension, require_member
 from starweave.operators.keys import with_dense_key
 from starweave.operators.olap import attribute_members, cube_measures, drill_down, hierarchy_rollup
-from starweave.operators.quality import duplicate_keys, first_failure
+from starweave.operators.quality import duplicate_keys, first_failure, require_foreign_keys
 from starweave.operators.relational import union_all
 from starweave.operators.stage import materialize as stage
 from starweave.sources import manifest
@@ -168,7 +169,8 @@ def keyed_lines(star: SalesStar, attributes: bool = False) -> DataFrame:
     """Accepted lines with their customer, product and date keys.
 
     With ``attributes`` the customer and product attributes of the member the
-    key names ride along, so cube reads need no second join.
+    key names ride along, so cube reads need no second join.  A line whose
+    customer or product has no member stops the job.
     """
     cust_attrs = ["customer_name", "customer_segment"] if attributes else []
     prod_attrs = ["product_name", "category", "brand"] if attributes else []
@@ -177,8 +179,9 @@ def keyed_lines(star: SalesStar, attributes: bool = False) -> DataFrame:
     rows = star.accepted.drop(*(cust_attrs + prod_attrs))
     # Hot keys come from the stored lines, so the chained joins never
     # recompute one another to count keys.
-    with_customer = join_dimension(rows, customers, "customer_id", hot=hot_keys(rows, "customer_id"))
-    keyed = join_dimension(with_customer, products, "product_sku", hot=hot_keys(rows, "product_sku"))
+    with_customer = join_dimension(rows, customers, "customer_id", "left", hot=hot_keys(rows, "customer_id"))
+    keyed = join_dimension(with_customer, products, "product_sku", "left", hot=hot_keys(rows, "product_sku"))
+    keyed = require_member(require_member(keyed, "customer_id", "customer_sk"), "product_sku", "product_sk")
     return keyed.withColumn("date_sk", date_key("sale_date"))
 
 
@@ -210,6 +213,9 @@ def load_star(spark: SparkSession, db: DataFrame, wb: DataFrame, out_dir: str,
     write_parquet(fact_table(stored_star), f"{base}/fact_sales")
     stored["rejected_lines"] = spark.read.parquet(f"{base}/rejected_lines")
     stored["fact_sales"] = spark.read.parquet(f"{base}/fact_sales")
+    require_foreign_keys(stored["fact_sales"], {
+        "customer_sk": (stored["dim_customer"], "customer_sk"), "product_sk": (stored["dim_product"], "product_sk"),
+        "date_sk": (stored["dim_calendar"], "date_sk")})
     if database:
         publish_tables(spark, database, {name: f"{base}/{name}" for name in stored})
     return stored
@@ -262,6 +268,18 @@ def star_join(fact: DataFrame, calendar_dim: DataFrame, customer_dim: DataFrame,
                          "net_amount")
 
 
+def summed_by(fact: DataFrame, dims: dict[str, DataFrame], *others: str) -> DataFrame:
+    """The fact's measures summed by the keys of ``dims`` (and ``others``), with those dimensions' attributes.
+
+    Rollups of few attributes start from here: the sums are joined, not the
+    sales lines, and only to the dimensions that the rollup names.
+    """
+    rows = fact.groupBy(*dims, *others).agg(*(F.sum(c).alias(c) for c in ("quantity", "unit_price", "net_amount")))
+    for key, dim in dims.items():
+        rows = join_dimension(rows, dim, key)
+    return rows
+
+
 def cube_rows(star: SalesStar) -> DataFrame:
     """Fact-grain rows with every cube attribute, without numbering the fact."""
     keyed = keyed_lines(star, attributes=True)
@@ -280,11 +298,13 @@ def cube_totals(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count(F.lit(1)).alias("fact_rows"), *cube_measure_columns())
 
 
+def _calendar_levels(rows: DataFrame) -> DataFrame:
+    return hierarchy_rollup(rows, [("year",), ("month_name", "month"), ("day",)], cube_measure_columns())
+
+
 def rollup_calendar(rows: DataFrame) -> DataFrame:
-    rolled = hierarchy_rollup(rows, [("year",), ("month_name", "month"), ("day",)],
-                              cube_measure_columns())
-    ordered = rolled.orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(),
-                             F.col("day").asc_nulls_last())
+    ordered = _calendar_levels(rows).orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(),
+                                             F.col("day").asc_nulls_last())
     return ordered.select("year", "month_name", "day", "grouping_id", "total_quantity",
                           "total_unit_price", "total_net_amount")
 
@@ -348,24 +368,24 @@ def reconcile_totals(source: DataFrame, loaded: DataFrame, rejected: DataFrame)
         (F.col("s") - F.col("l") - F.col("r")).cast("decimal(38,2)").alias("difference"))
 
 
-def cube_summary(rows: DataFrame) -> DataFrame:
-    """The three hierarchy rollups in one table shape."""
+def cube_summary(fact: DataFrame, calendar_dim: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """The three hierarchy rollups in one table shape, each from the fact summed by its dimension's key."""
     measures = ["grouping_id", "total_quantity", "total_unit_price", "total_net_amount"]
-    cal = rollup_calendar(rows).select(
+    cal = _calendar_levels(summed_by(fact, {"date_sk": calendar_dim})).select(
         F.lit("calendar").alias("hierarchy"), F.col("year").cast("string").alias("level1"),
         F.col("month_name").alias("level2"), F.col("day").cast("string").alias("level3"), *measures)
-    prod = rollup_product(rows).select(
+    prod = rollup_product(summed_by(fact, {"product_sk": product_dim})).select(
         F.lit("product").alias("hierarchy"), F.col("category").alias("level1"),
         F.col("brand").alias("level2"), F.col("product_name").alias("level3"), *measures)
-    cust = rollup_customer(rows).select(
+    cust = rollup_customer(summed_by(fact, {"customer_sk": customer_dim})).select(
         F.lit("customer").alias("hierarchy"), F.col("customer_segment").alias("level1"),
         F.col("customer_name").alias("level2"), F.lit(None).cast("string").alias("level3"), *measures)
     return cal.unionByName(prod).unionByName(cust)
 
 
-def store_cube_summary(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def store_cube_summary(spark: SparkSession, star: StoredSalesStar, path: str) -> DataFrame:
     """Rebuild the stored summary whole, split by hierarchy and grouping id."""
-    summary = cube_summary(rows)
+    summary = cube_summary(star.fact, star.calendar, star.customer, star.product)
     summary.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "hierarchy", "grouping_id").parquet(path)
     stored = spark.read.parquet(path)
@@ -374,6 +394,16 @@ def store_cube_summary(spark: SparkSession, rows: DataFrame, path: str) -> DataF
                          "total_quantity", "total_unit_price", "total_net_amount")
 
 
+def ensure_calendar(spark: SparkSession, path: str) -> None:
+    """Store the generated calendar unless the path already holds one."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        store_calendar(spark, path)
+
+
 def store_calendar(spark: SparkSession, path: str, start: dt.date = CALENDAR_START,
                    end: dt.date = CALENDAR_END) -> None:
     """Write the generated calendar, replacing what the path held."""

@@ -9,6 +9,7 @@ filters.  Reading one day touches only that day's folder.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,8 +118,8 @@ def demand_by_day_hour(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue"))
 
 
-def file_label(year: int, month: int) -> str:
-    return f"{year:04d}-{month:02d}"
+def file_label(year: int | None, month: int | None) -> str:
+    return f"{year or 0:04d}-{month or 0:02d}"
 
 
 def backfill(spark: SparkSession, raw: DataFrame, table_path: str, progress_path: str,
@@ -127,25 +128,28 @@ def backfill(spark: SparkSession, raw: DataFrame, table_path: str, progress_path
     """Load trip files one at a time, in file order, into the day-split table.
 
     Here each source file is one ``(data_file_year, data_file_month)`` group
-    of a single table; ``backfill_paths`` does the same for files that sit
-    at their own paths (so each load reads only its file).  Returns trips per
-    pickup day of the table.
+    of a single table, and a checksum of its rows names its version;
+    ``backfill_paths`` does the same for files that sit at their own paths (so
+    each load reads only its file).  Returns trips per pickup day of these
+    files' present versions.
     """
-    files = [(r[0], r[1]) for r in raw.select(*FILE_COLUMNS).distinct()
-             .orderBy(*FILE_COLUMNS).collect()]
-
-    def source(year: int, month: int) -> DataFrame:
-        return raw.where((F.col("data_file_year") == year) & (F.col("data_file_month") == month))
-
-    plan = [(file_label(y, m), (lambda y=y, m=m: source(y, m))) for y, m in files]
+    rows = F.xxhash64(*raw.columns).cast("decimal(20,0)")
+    files = raw.groupBy(*FILE_COLUMNS).agg(F.count("*"), F.sum(rows)).orderBy(*FILE_COLUMNS).collect()
+    plan = [(f"{file_label(y, m)}-{count}-{total}", (lambda y=y, m=m: file_rows(raw, y, m))) for y, m, count, total in files]
     return _load_in_order(spark, plan, table_path, progress_path, start, end, stop_after)
 
 
 def backfill_paths(spark: SparkSession, paths: list[tuple[str, str]], table_path: str,
                    progress_path: str, start: dt.datetime = RANGE_START,
                    end: dt.datetime = RANGE_END, stop_after: int | None = None) -> DataFrame:
-    """Load ``(label, path)`` trip files in the given order into the day-split table."""
-    plan = [(label, (lambda path=path: spark.read.parquet(path))) for label, path in paths]
+    """Load ``(label, path)`` trip files in the given order into the day-split table.
+
+    A file's version is named by its listing: number of files, bytes and latest change.
+    """
+    def version(label: str, path: str) -> str:
+        return f"{label}-{zlib.crc32(repr(manifest.seen(spark, [path])).encode()):08x}"
+
+    plan = [(version(label, path), (lambda path=path: spark.read.parquet(path))) for label, path in paths]
     return _load_in_order(spark, plan, table_path, progress_path, start, end, stop_after)
 
 
@@ -161,13 +165,13 @@ def _finished(spark: SparkSession, progress_path: str) -> set[str]:
 def _load_in_order(spark: SparkSession, plan, table_path: str, progress_path: str,
                    start: dt.datetime, end: dt.datetime, stop_after: int | None) -> DataFrame:
     """Each file's kept rows go to their pickup-day folders under a sub-folder
-    named for the file, written with dynamic partition overwrite: reloading a
-    file replaces exactly its own earlier rows, even in days other files also
-    fill.  After a file is written its label is appended to the progress
-    table; a restarted load skips finished files and resumes at the first
-    unfinished one.  ``stop_after`` loads at most that many files in this call.
-    The list of files and the progress table are file metadata (one row per
-    file), not data.
+    named for the file's version, written with dynamic partition overwrite: a
+    load that was stopped midway is replaced by its repetition.  After a file
+    is written its version is appended to the progress table; a restarted load
+    skips finished versions and resumes at the first unfinished one.  A
+    corrected file is a new version, and rows of earlier ones are no longer
+    read.  ``stop_after`` loads at most that many files in this call.  The list
+    of files and the progress table are file metadata (one row per file), not data.
     """
     done = _finished(spark, progress_path)
     loaded = 0
@@ -178,27 +182,27 @@ def _load_in_order(spark: SparkSession, plan, table_path: str, progress_path: st
             break
         load_source(read(), label, table_path, start, end)
         spark.createDataFrame([(label,)], "source_file string").write.mode("append").parquet(progress_path)
+        done.add(label)
         loaded += 1
-    return day_counts(spark, table_path)
+    return day_counts(spark, table_path, [label for label, _ in plan if label in done])
 
 
 def load_source(rows: DataFrame, label: str, table_path: str,
                 start: dt.datetime = RANGE_START, end: dt.datetime = RANGE_END) -> None:
-    """(Re)load one source file's kept rows, replacing only that file's earlier rows."""
+    """(Re)load the kept rows of one version of a source file, replacing only that version's rows."""
     kept = in_range(rows, start, end).withColumn("source_file", F.lit(label))
     (clustered(kept).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY_COLUMN, "source_file").parquet(table_path))
 
 
-def load_file(raw: DataFrame, table_path: str, year: int, month: int,
-              start: dt.datetime = RANGE_START, end: dt.datetime = RANGE_END) -> None:
-    """(Re)load the ``(year, month)`` file group of a single trip table."""
-    rows = raw.where((F.col("data_file_year") == year) & (F.col("data_file_month") == month))
-    load_source(rows, file_label(year, month), table_path, start, end)
+def file_rows(raw: DataFrame, year: int | None, month: int | None) -> DataFrame:
+    """The rows of one ``(year, month)`` file of a single trip table."""
+    return raw.where(F.col("data_file_year").eqNullSafe(F.lit(year)) & F.col("data_file_month").eqNullSafe(F.lit(month)))
 
 
-def day_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    table = spark.read.parquet(table_path)
+def day_counts(spark: SparkSession, table_path: str, versions: list[str]) -> DataFrame:
+    """Trips per pickup day over the given file versions."""
+    table = spark.read.parquet(table_path).where(F.col("source_file").isin(versions))
     return table.groupBy(DAY_COLUMN).agg(F.count(F.lit(1)).alias("trips"))
 
 

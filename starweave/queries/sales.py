@@ -12,12 +12,6 @@ from starweave.sources.files import table_path
 from starweave.sources.jdbc import derby_url, read_in_ranges, replace_rows
 
 
-def _star(spark: SparkSession, base: str) -> sl.SalesStar:
-    """The union and dimensions built in memory (for jobs over the union itself)."""
-    db, wb = sl.read_sources(spark, base)
-    return sl.build_star(spark, db, wb)
-
-
 def _stored(spark: SparkSession, base: str, force: bool = False) -> sl.StoredSalesStar:
     """The stored star for this folder's sources, loaded once and shared by cube reads."""
     paths = [table_path(base, t) for t in sl.SOURCE_TABLES]
@@ -86,19 +80,22 @@ def sales_cube_totals(spark: SparkSession, base: str) -> DataFrame:
 @job
 def sales_rollup_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Cube measures by year, month name and day with monthly, yearly and grand subtotals."""
-    return sl.rollup_calendar(_stored(spark, base).joined())
+    star = _stored(spark, base)
+    return sl.rollup_calendar(sl.summed_by(star.fact, {"date_sk": star.calendar}))
 
 
 @job
 def sales_rollup_product(spark: SparkSession, base: str) -> DataFrame:
     """Cube measures by category, brand and product name with all subtotals."""
-    return sl.rollup_product(_stored(spark, base).joined())
+    star = _stored(spark, base)
+    return sl.rollup_product(sl.summed_by(star.fact, {"product_sk": star.product}))
 
 
 @job
 def sales_rollup_customer(spark: SparkSession, base: str) -> DataFrame:
     """Cube measures by customer segment and name with all subtotals."""
-    return sl.rollup_customer(_stored(spark, base).joined())
+    star = _stored(spark, base)
+    return sl.rollup_customer(sl.summed_by(star.fact, {"customer_sk": star.customer}))
 
 
 @job
@@ -119,13 +116,17 @@ def sales_monthly_net_by_segment(spark: SparkSession, base: str) -> DataFrame:
 @job
 def sales_cube_cross(spark: SparkSession, base: str) -> DataFrame:
     """Cube measures for every combination of category, customer segment and year."""
-    return sl.cube_cross(_stored(spark, base).joined())
+    star = _stored(spark, base)
+    yearly = star.fact.withColumn("year", F.floor(F.col("date_sk") / 10000).cast("int"))
+    return sl.cube_cross(sl.summed_by(yearly, {"customer_sk": star.customer, "product_sk": star.product}, "year"))
 
 
 @job
 def sales_drill_down(spark: SparkSession, base: str) -> DataFrame:
     """The days of March 2024 with their cube measures."""
-    return sl.drill_down_month(_stored(spark, base).joined(), 2024, "March")
+    star = _stored(spark, base)
+    march = star.fact.where(F.col("date_sk").between(20240301, 20240331))
+    return sl.drill_down_month(sl.summed_by(march, {"date_sk": star.calendar}), 2024, "March")
 
 
 @job
@@ -139,16 +140,15 @@ def sales_cube_summary(spark: SparkSession, base: str) -> DataFrame:
     """The three hierarchy rollups stored as one summary table split by hierarchy and grouping id.
     """
     path = job_dir(spark, "sales_cube_summary", base)
-    return sl.store_cube_summary(spark, _stored(spark, base).joined(), path)
+    return sl.store_cube_summary(spark, _stored(spark, base), path)
 
 
 @job
 def calendar_insert_missing(spark: SparkSession, base: str) -> DataFrame:
-    """The stored calendar after adding only the sale dates it lacked."""
-    star = _star(spark, base)
+    """The stored calendar after adding only the sale dates it lacked; a second call adds nothing."""
     path = job_dir(spark, "sales_calendar", base)
-    sl.store_calendar(spark, path)
-    return sl.insert_missing_dates(spark, star.union, path)
+    sl.ensure_calendar(spark, path)
+    return sl.insert_missing_dates(spark, sl.sources_union(*sl.read_sources(spark, base)), path)
 
 
 # Declared column types of the exported fact table (None keeps the JDBC driver's default types).

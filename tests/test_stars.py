@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.operators.quality import require_foreign_keys
 from starweave.plans import flights as fl
 from starweave.plans import sales as sl
 from starweave.queries import sales
@@ -61,6 +62,28 @@ def test_sales_star_laws(spark, scratch):
     assert sorted(tuple(r) for r in again.collect()) == before
 
 
+def test_a_missing_member_stops_the_load(spark):
+    db, wb = sl.read_sources(spark, tables("sf0.001"))
+    star = sl.build_star(spark, db, wb)
+    gone = star.accepted.first().customer_id
+    lacking = sl.SalesStar(spark, star.union, {"customer": star.customer.where(F.col("customer_id") != gone)})
+    with pytest.raises(Exception, match="no customer_sk for customer_id"):
+        sl.fact_table(lacking).collect()
+    flights = fl.build_star(fl.read_flight_records(spark, tables("sf0.001")))
+    gone = flights.loaded.first().destination_airport
+    lacking = fl.FlightStar(flights.tagged, {"airport": flights.airport.where(F.col("airport_code") != gone)})
+    with pytest.raises(Exception, match="no (origin|destination)_airport_sk"):
+        fl.fact_table(lacking).collect()
+
+
+def test_an_orphan_key_is_reported(spark):
+    fact = spark.createDataFrame([(1, 5), (2, 5), (2, None)], "a int, b int")
+    dim = spark.createDataFrame([(1,), (5,)], "k int")
+    require_foreign_keys(fact.where("b is not null"), {"b": (dim, "k")})
+    with pytest.raises(ValueError, match="a 2 has no dimension row"):
+        require_foreign_keys(fact.where("b is not null"), {"b": (dim, "k"), "a": (dim, "k")})
+
+
 def test_rollup_children_sum_to_parents(spark):
     db, wb = sl.read_sources(spark, tables())
     rows = sl.cube_rows(sl.build_star(spark, db, wb))

@@ -54,8 +54,21 @@ def test_backfill_resumes_and_never_doubles(spark, scratch):
         F.count(F.lit(1)).alias("trips")).collect())
     resumed = sorted(tuple(r) for r in tp.backfill(spark, raw, table, progress).collect())
     assert resumed == expected
-    tp.load_file(raw, table, 2022, 5)  # a repeated file replaces its own rows
-    assert sorted(tuple(r) for r in tp.day_counts(spark, table).collect()) == expected
+    versions = [r[0] for r in spark.read.parquet(progress).collect()]
+    may = next(v for v in versions if v.startswith("2022-05-"))
+    tp.load_source(tp.file_rows(raw, 2022, 5), may, table)  # a repeated file replaces its own rows
+    assert sorted(tuple(r) for r in tp.day_counts(spark, table, versions).collect()) == expected
+
+
+def test_backfill_follows_corrected_and_removed_files(spark, scratch):
+    raw = tp.read_taxi_trips(spark, tables("sf0.001"))
+    table, progress = os.path.join(scratch, "table"), os.path.join(scratch, "progress")
+    tp.backfill(spark, raw, table, progress)
+    # May loses its later days, June is gone.
+    corrected = raw.where("data_file_month <> 6 and (data_file_month <> 5 or day(pickup_datetime) < 10)")
+    for source in (corrected, raw):
+        found = sorted(tuple(r) for r in tp.backfill(spark, source, table, progress).collect())
+        assert found == sorted(tuple(r) for r in tp.in_range(source).groupBy("pickup_day").count().collect())
 
 
 def test_stream_restart_counts_each_file_once(spark, scratch):
