@@ -7,6 +7,22 @@ from pyspark.sql import functions as F
 
 #: Text characters that a classifier is fitted on at most.
 SAMPLE_CHARS = 12_000_000
+#: Labels that are sent to every task to find their texts, about.
+SAMPLE_LABELS = 1 << 17
+
+
+def with_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = SAMPLE_LABELS) -> DataFrame:
+    """``docs`` joined to the labels of the same ``key``.
+
+    Equal labels count once.  Beyond ``most`` of them a share is chosen by a
+    hash of the whole row.  So they always fit every task, and no text is moved.
+    """
+    labels = labels.distinct()
+    count = labels.count()
+    if count > most:
+        share = int(most / count * (1 << 20))
+        labels = labels.where(F.pmod(F.xxhash64(*labels.columns), F.lit(1 << 20)) < share)
+    return docs.join(F.broadcast(labels), key)
 
 
 def labelled_sample(rows: DataFrame, text: str = "text", label: str = "label",

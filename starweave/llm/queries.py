@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.decontaminate import find_passages
+from starweave.llm.labelled import with_labels
 from starweave.llm.language_id import identify_languages
 from starweave.llm.line_quality import score_quality
 from starweave.llm.ngram_join import near_duplicates
@@ -57,7 +58,7 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     labels = read_table(spark, base, "labels")
-    labelled = labels.join(docs, "doc_id").select("text", (1 - F.col("quality")).alias("poor"), "toxic")
+    labelled = with_labels(docs, labels.select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic"))
     found = detect_toxicity(docs, labelled, ["poor", "toxic"])
     return found.select("doc_id", F.col("toxicity.poor").alias("poor_score"), F.col("toxicity.toxic").alias("score"),
                         (F.col("toxicity.toxic") >= 0.5).alias("toxic"))
@@ -66,7 +67,7 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality of every document from its lines, learned from two of three folds."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    labelled = read_table(spark, base, "labels").where(fold(3) != 1).join(docs, "doc_id").select("text", "quality")
+    labelled = with_labels(docs, read_table(spark, base, "labels").where(fold(3) != 1).select("doc_id", "quality"))
     score = F.col("quality_of_lines.score")
     return score_quality(docs, labelled).select(
         "doc_id", (fold(3) == 1).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

@@ -8,6 +8,7 @@ far the earlier ones can be trusted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,8 +29,15 @@ TELLING, FOLDS = 600, 4
 
 def contained(array: pa.Array, slots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text, feature) pairs; ``slots`` maps features to chosen ones or -1."""
-    found = []
+    found = [*_blocks(array, slots)]
+    pairs = np.concatenate(found) if found else np.zeros(0, np.int64)
+    return pairs // TABLE, pairs % TABLE
+
+
+def _blocks(array: pa.Array, slots: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """The pairs of each block of whole texts, as text * TABLE + feature in order."""
     for first, _, data, offsets in text_blocks(array):
+        found = []
         starts, ends, places = word_spans(data, offsets, _GAP)
         hashed, text = SpanHash(data), np.repeat(np.arange(len(places) - 1) + first, np.diff(places))
         for k, most in enumerate(BEGINNINGS):
@@ -40,21 +48,29 @@ def contained(array: pa.Array, slots: np.ndarray | None = None) -> tuple[np.ndar
             if slots is not None:
                 feature = slots[feature]
                 of, feature = of[feature >= 0], feature[feature >= 0]
-            found.append(np.unique(of * TABLE + feature))
-    pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-    return pairs // TABLE, pairs % TABLE
+            found.append(of * TABLE + feature)
+        yield np.unique(np.concatenate(found))
+
 
+def telling_features(array: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Features whose presence departs most from chance for some category (chi-squared).
 
-def telling_features(text: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Features whose presence departs most from chance for some category (chi-squared)."""
+    Texts are counted block by block, so only one count per feature and category is held.
+    """
     size, chosen = len(labels), set()
-    total = np.bincount(feature, minlength=TABLE)
-    for positive in labels.T:
-        seen = np.bincount(feature, positive[text], minlength=TABLE)
+    total, seen = np.zeros(TABLE, np.int32), np.zeros((labels.shape[1], TABLE), np.int32)
+    for pairs in _blocks(array):
+        text, feature = pairs // TABLE, pairs % TABLE
+        np.add.at(total, feature, 1)
+        for counts, positive in zip(seen, labels.T):
+            np.add.at(counts, feature[positive[text] > 0], 1)
+    often = np.flatnonzero(total >= 3)
+    total = total[often]
+    for counts, positive in zip(seen, labels.T):
         expected = total * positive.mean()
-        strength = np.where(total >= 3, (seen - expected) ** 2 / (expected * (1 - total / (size + 1)) + 0.5), 0)
-        best = np.argpartition(-strength, TELLING)[:TELLING]
-        chosen.update(best[strength[best] > 6].tolist())
+        strength = (counts[often] - expected) ** 2 / (expected * (1 - total / (size + 1)) + 0.5)
+        best = np.argsort(-strength, kind="stable")[:TELLING]
+        chosen.update(often[best[strength[best] > 6]].tolist())
     return np.array(sorted(chosen), np.int64)
 
 
@@ -110,12 +126,11 @@ class ToxicityChain:
 def fit_toxicity_chain(rows: list[tuple[str, list[int]]], seed: int = 5) -> ToxicityChain:
     """Fit on (text, one 0 or 1 per category) pairs."""
     labels = np.array([y for _, y in rows], float)
-    text, feature = contained(pa.array([t for t, _ in rows], pa.string()))
-    telling = telling_features(text, feature, labels)
+    array = pa.array([t for t, _ in rows], pa.string())
+    telling = telling_features(array, labels)
     slots = np.full(TABLE, -1, np.int32)
     slots[telling] = np.arange(len(telling))
-    keep = slots[feature] >= 0
-    text, feature = text[keep], slots[feature[keep]]
+    text, feature = contained(array, slots)
     fold = np.random.default_rng(seed).permutation(len(rows)) % FOLDS
     everyone, inputs, chain = np.ones(len(rows), bool), np.zeros((len(rows), 0)), ToxicityChain(slots)
     for target in labels.T:

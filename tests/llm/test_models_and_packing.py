@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from starweave.llm.crf import marginals
+from starweave.llm.labelled import with_labels
 from starweave.llm.language_id import identify_languages
 from starweave.llm.lattice import BYTES, Lattice
 from starweave.llm.line_quality import score_quality
@@ -96,3 +97,10 @@ def test_url_rules_come_first(spark):
     assert (found[0].host, found[0].path, found[7].host, found[5].path) == ("bad.com", "/x/1", "", "")
     assert {r.verdict for r in found.values()} <= {"allow", "block"} and found[0].verdict == "block" and found[2].verdict == "allow"
     assert filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_labels_meet_their_texts_within_the_bound(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(400)] + [(None, "no id")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)] + [(1, 1)] * 50 + [(None, 1)], "doc_id long, good int")
+    assert sorted(r.doc_id for r in with_labels(docs, labels).collect()) == list(range(300))
+    assert 50 < with_labels(docs, labels, most=100).count() < 150
