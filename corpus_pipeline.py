@@ -28,9 +28,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share three quarters of their word shingles, keep the one with the smallest id."""
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Of documents that share three quarters of their word shingles, keep the one with the smallest id.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own;
+    it decides between equal ids, and a null id comes last.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    groups = near_duplicates(rows.select(place.alias("place"), "text"), "place")
+    first = groups.where("place = component_id").select(F.col("place.row").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
