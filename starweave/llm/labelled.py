@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 #: Text characters that a classifier is fitted on at most.
 SAMPLE_CHARS = 12_000_000
@@ -40,3 +41,27 @@ def labelled_sample(rows: DataFrame, text: str = "text", label: str = "label",
         share = int(most_chars / total * (1 << 20))
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
     return sorted((r[0], r[1]) for r in rows.collect())
+
+
+def sample_of_each_label(rows: DataFrame, text: str = "text", label: str = "label",
+                         most_chars: int = SAMPLE_CHARS) -> list[tuple[str, object]]:
+    """Distinct (text, label) pairs of about ``most_chars`` in all, of which every label has its share.
+
+    Labels with few texts keep them all and leave the rest of their share to
+    the others.  A label's texts are chosen by their hashes, at least one each.
+    A text longer than a hundredth of the bound is left out.
+    """
+    rows = rows.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
+        "text is not null and label is not null").where(F.length("text") <= most_chars // 100)
+    place = F.xxhash64("text")
+    sizes = rows.groupBy("label", place.alias("place")).agg(F.first(F.length("text")).alias("chars"))
+    totals = sizes.groupBy("label").agg(F.sum("chars").alias("chars"), F.min("place").alias("first")).orderBy("chars", "label").collect()
+    last, left = [], most_chars
+    for done, (name, chars, first) in enumerate(totals):
+        own = min(chars, left // (len(totals) - done))
+        left -= own
+        # Hashes are spread evenly over all 64-bit numbers.
+        last.append((name, max(first, (own << 64) // max(chars, 1) - (1 << 63) - 1) if own < chars else (1 << 63) - 1))
+    limits = rows.sparkSession.createDataFrame(last, StructType([rows.schema["label"], StructField("last", LongType())]))
+    chosen = rows.join(F.broadcast(limits), "label").where(place <= F.col("last")).select("text", "label").distinct()
+    return sorted((r[0], r[1]) for r in chosen.collect())

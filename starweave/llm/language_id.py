@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from starweave.llm.batches import append_struct, text_blocks, texts
 from starweave.llm.crf import Crf, marginals
 from starweave.llm.hashing import SpanHash, word_spans
-from starweave.llm.labelled import SAMPLE_CHARS, labelled_sample
+from starweave.llm.labelled import SAMPLE_CHARS, sample_of_each_label
 
 #: Letters make words; bytes over 0x7F belong to letters of other alphabets.
 _GAP = np.array([not (65 <= b <= 90 or 97 <= b <= 122 or b > 127) for b in range(256)])
@@ -109,11 +109,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text: str = "text",
     """``docs`` with a struct ``into``: language, score (0 to 1) and every language's share.
 
     The model is fitted on whole texts of ``labelled`` up to ``most_chars``
-    characters.  A text that is null or has no letter gets ``und`` and 0, and
+    characters, shared out among the languages.  A text that is null or has no letter gets ``und`` and 0, and
     so does every text when nothing is labelled.  Only ``text`` is read from
     ``docs`` for a prediction.
     """
-    rows = labelled_sample(labelled, text, label, most_chars)
+    rows = sample_of_each_label(labelled, text, label, most_chars)
     rows = [(t, x) for t, x in rows if any(map(str.isalpha, t))]
     fields = "language string, score double, shares array<double>"
     if not rows:
