@@ -22,9 +22,12 @@ from starweave.sources.files import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, whose language can't be told."""
+    """Drop documents without any letter, whose language can't be told.
+
+    If no document has a usable label, no language is known, and a text with letters stays.
+    """
     found = identify_languages(docs, docs.where("lang is not null"))
-    return found.where(F.col("detected.language") != "und").select(docs.columns)
+    return found.where((F.col("detected.language") != "und") | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import keep_one_of_each_group
+from corpus_pipeline import keep_known_languages, keep_one_of_each_group
 
 
 def test_one_row_of_each_group_is_kept(spark):
@@ -14,3 +14,9 @@ def test_one_row_of_each_group_is_kept(spark):
     assert kept.columns == docs.columns
     expected = [(1, text("a")), (3, text("b")), (None, text("c")), (None, text("d")), (1, text("e")), (None, None)]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "été", None), (5, "", None), (6, "long " * 9000, "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 4, 6]
