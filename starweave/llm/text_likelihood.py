@@ -1,13 +1,15 @@
 """Log probability of texts under a unigram model of subword pieces.
 
-The pieces and their scores come from an existing vocabulary.  A word's probability sums over all its segmentations into pieces, and over the
+The pieces and their order of frequency come from an existing vocabulary; one
+pass of expectation over all training words turns them into probabilities.  A
+word's probability sums over all its segmentations into pieces, and over the
 word as one unit if training texts have it.  Frequent words are scored once and
 sent along; all others are joined by word.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from math import exp, log, log10
 
 import pyarrow as pa
@@ -52,7 +54,7 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def vocabulary_scores(model_file: str) -> dict[str, float]:
-    """Scores of a vocabulary's pieces: the r-th most frequent one weighs 1 / r.
+    """Starting scores of a vocabulary's pieces: the r-th most frequent one weighs 1 / r.
 
     Pieces with capitals A-Z are left out since texts are read in lower case.
     """
@@ -65,6 +67,26 @@ def vocabulary_scores(model_file: str) -> dict[str, float]:
     return {p: log(w / total) for p, w in weights.items()}
 
 
+def fit_pieces(words: DataFrame, scores: dict[str, float]) -> Lattice:
+    """Piece probabilities from all distinct words, each taken once, as new words resemble rare ones."""
+    held = words.sparkSession.sparkContext.broadcast(Lattice(scores))
+
+    def run(batches):
+        expected: defaultdict = defaultdict(float)
+        for batch in batches:
+            for word in batch.column(0).to_pylist():
+                held.value.expect(word.decode(), expected)
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(list(expected), pa.string()), "times": pa.array(expected.values(), pa.float64())})
+
+    # One row per piece of the vocabulary at most.
+    found = dict(map(tuple, words.select("word").mapInArrow(run, "piece string, times double")
+                     .groupBy("piece").agg(F.sum("times")).collect()))
+    # A piece that was never expected keeps a small share by its rank.
+    weights = {p: found.get(p, 0.0) + len(scores) ** 0.5 * exp(s) for p, s in scores.items()}
+    total = sum(weights.values())
+    return Lattice({p: log(w / total) for p, w in weights.items()})
+
+
 def word_score(times: int, pieces: float, total: int, distinct: int) -> float:
     """Log10 probability of a word: its own count, and the lattice for the share that new words take.
 
@@ -89,7 +111,7 @@ def score_texts(docs: DataFrame, training: DataFrame, model_file: str, text: str
     total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     below = log10(total + distinct + 1)
-    lattice = Lattice(vocabulary_scores(model_file))
+    lattice = fit_pieces(words, vocabulary_scores(model_file))
     end = log10(max(ends, 1)) - log10(max(total + distinct, 1))
     head = {r[0]: (log10(r[1] + 1) - below, word_score(r[1], lattice.score(bytes(r[0]).decode()), total, distinct))
             for r in words.orderBy(F.desc("times"), "word").limit(head_words).collect()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from itertools import product
 from math import exp, isclose, log, log10
 
@@ -40,6 +41,20 @@ def test_lattice_sums_over_all_segmentations():
     ways = lambda text: 1.0 if not text else sum(exp(s) * ways(text[len(p):]) for p, s in scores.items() if text.startswith(p) and p[0] != "<")
     assert isclose(exp(Lattice(scores).score("abab")), ways("▁abab"))
     assert isclose(Lattice(scores).score("é"), log(.1) + 2 * log(1e-4))
+    assert isclose(Lattice(scores).score("é" * 300), log(.1) + 600 * log(1e-4))
+
+
+def test_expected_pieces_cover_every_character():
+    scores = {p: log(w) for p, w in {"▁": .1, "▁a": .2, "a": .1, "b": .1, "ab": .2, "bab": .05}.items()} | {b: log(1e-4) for b in BYTES}
+    found = defaultdict(float)
+    Lattice(scores).expect("b", found)
+    assert found == pytest.approx({"▁": 1, "b": 1})
+    found.clear()
+    Lattice(scores).expect("a", found)
+    assert found == pytest.approx({"▁": 1 / 21, "a": 1 / 21, "▁a": 20 / 21})
+    found.clear()
+    Lattice(scores).expect("abé" * 200, found)
+    assert isclose(sum(n * len(p) for p, n in found.items() if p[0] != "<"), 401) and isclose(found["<0xC3>"], 200)
 
 
 def test_labels_are_predicted_on_unseen_documents(spark):
@@ -88,6 +103,15 @@ def test_likelihood_counts_and_base_scores(spark):
     assert all(r.score < 0 for r in rows)
 
 
+@needs_vocabulary
+def test_likelihood_of_new_words_follows_the_training_words(spark):
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    new = spark.createDataFrame([("zugzuq",)], "text string")
+    score = lambda words: score_texts(new, spark.createDataFrame([(w,) for w in words], "text string"), model).first().likelihood.score
+    alike, other = [f"zu{a}zu{b}" for a in "gqxy" for b in "gxyk"], [f"th{a}th{b}" for a in "eaio" for b in "eaio"]
+    assert score(alike) > score(other) + 0.5
+
+
 def test_url_rules_come_first(spark):
     rules = {"com/": "allow", "bad.com/x/": "block", "net/es/": "block"}
     urls = ["http://BAD.com/x/1", "https://a.bad.com/x/?q=1", "http://notbad.com/x/1", "http://a.net/es/", "http://a.net/de/", "http://bad.com", "no scheme", None, ""]
