@@ -1,6 +1,7 @@
 """URL filter: host and path rules first, boosted trees on lexical features for the rest.
 
-The trees learn from the URLs that the rules decide.  Everything here is a
+The trees learn from a sample of the URLs that the rules decide; the shares of
+blocked URLs per suffix count all of them.  Everything here is a
 DataFrame expression or a library model that runs inside the JVM.
 """
 
@@ -87,10 +88,10 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", sampl
         return urls.select(*kept(F.lit(alike > 0), F.lit(alike)))
     share = min(1.0, sample_rows / sum(counts.values()))
     chosen = labelled.where(F.pmod(F.xxhash64("_url"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    chosen = materialize(lexical_features(chosen), "labelled-urls")
-    rated, fitting = lexical_features(urls), chosen
+    fitting = materialize(lexical_features(chosen), "labelled-urls")
+    rated, all_labelled = lexical_features(urls), lexical_features(labelled)
     for name in SUFFIXES:
-        rates = materialize(_rates(chosen, name), "suffix-rates")
+        rates = materialize(_rates(all_labelled, name), "suffix-rates")
         rated = rated.join(rates, name, "left")
         fitting = fitting.join(rates, name, "left")
     inputs = FEATURES + [f"{k}_rate" for k in SUFFIXES]
