@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 from array import array
 from pathlib import Path
 
@@ -13,12 +14,17 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 
 class Encoder:
-    """Encodes whole texts to 32-bit ids; names of special tokens are ordinary text."""
+    """Encodes whole texts to 32-bit ids; a special token's name in a text becomes its one id.
+
+    Special tokens are listed in the tokenizer's ``.json`` file beside ``ranks``.
+    """
 
     def __init__(self, ranks: str) -> None:
         lines = Path(ranks).read_bytes().splitlines()
         known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.plain = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+        added = json.loads(Path(ranks).with_suffix(".json").read_bytes())["added_tokens"]
+        special = {token["content"]: token["id"] for token in added}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens=special)
 
     def encode(self, text: str) -> array:
-        return array("I", self.plain.encode_ordinary(text))
+        return array("I", self.encoding.encode(text, allowed_special="all"))
