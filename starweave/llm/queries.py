@@ -11,13 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.llm.batches import text_digest
 from starweave.llm.decontaminate import find_passages
 from starweave.llm.labelled import with_labels
 from starweave.llm.language_id import identify_languages
 from starweave.llm.line_quality import score_quality
 from starweave.llm.ngram_join import near_duplicates
 from starweave.llm.packing import pack, tokenize
+from starweave.llm.phrases import mine_phrases
 from starweave.llm.quality_rules import apply_quality_rules
+from starweave.llm.sharding import assign_shards
 from starweave.llm.suffix_dedup import remove_repeats
 from starweave.llm.text_likelihood import score_texts
 from starweave.llm.toxicity import detect_toxicity
@@ -111,3 +114,17 @@ def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return score_texts(docs, docs.where(fold(7) != 2), pieces).select("doc_id", (fold(7) == 2).alias("held_out"), "likelihood.*")
+
+
+def frequent_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The strongest collocations of two or three words in every language."""
+    return mine_phrases(read_table(spark, base, "documents").select("text", "lang"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Sixteen shards with equal numbers of documents; equal texts share a shard as far as it can hold them."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, base, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), text_digest().alias("digest"))
+    return assign_shards(docs, ["digest"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -65,3 +65,42 @@ def benchmark_hits(text: str | None, items: list[tuple[str, str | None]], window
                     found.add(item)
                     hit |= set(range(at, at + size))
     return len(words), len(hit), sorted(found)
+
+
+def phrases(rows: list[tuple[str | None, str | None]], min_count: int, covered: int = 50, top: int = 2000) -> list[tuple]:
+    """Collocations of (text, language) rows as (language, rank, phrase, a, l, r, n, score)."""
+    counts: dict[str, Counter] = {}
+    for text, language in rows:
+        own = counts.setdefault("und" if language is None else language, Counter())
+        for piece in re.split("[.,;:!?\n-\r]", (text or "").translate(LOWER)):
+            words = re.findall("[^ \t]+", piece)
+            own.update(tuple(words[i:i + k]) for k in (1, 2, 3) for i in range(len(words) - k + 1))
+    found = []
+    for language, own in counts.items():
+        n = sum(c for p, c in own.items() if len(p) == 1)
+        ranked = []
+        for phrase, a in own.items():
+            longer = [c for p, c in own.items() if len(p) == 3 and c >= min_count and phrase in (p[:2], p[1:])]
+            if len(phrase) > 1 and a >= min_count and not any(100 * c >= covered * a for c in longer):
+                cuts = [(own[phrase[:k]], own[phrase[k:]]) for k in range(1, len(phrase))]
+                score, _, l, r = min((1_000_000 * a * a // (l * r), k, l, r) for k, (l, r) in enumerate(cuts))
+                ranked.append((-score, -a, " ".join(phrase).encode(), l, r))
+        found += [(language, i, p.decode(), -a, l, r, n, -score) for i, (score, a, p, l, r) in enumerate(sorted(ranked)[:top], 1)]
+    return found
+
+
+def variants(counts: dict[str, int]) -> set[tuple]:
+    """Words as (word, form, root, n, n_near, form_n), by trying all edits."""
+    letters = {c for word in counts for c in word}
+    near, form = {}, {}
+    for w in counts:
+        edits = {w[:i] + c + w[i + k:] for i in range(len(w) + 1) for c in ("", *letters) for k in (0, 1)}
+        near[w] = [x for x in edits if x in counts and x != w]
+        best = min(near[w], key=lambda x: (-counts[x], x), default=None)
+        if best and counts[best] >= 2 * counts[w]:
+            form[w] = best
+
+    def root(w: str) -> str:
+        return root(form[w]) if w in form else w
+
+    return {(w, form.get(w), root(w), n, len(near[w]), counts.get(form.get(w))) for w, n in counts.items()}
