@@ -58,11 +58,15 @@ def calendar_parts(d: Column | str) -> dict[str, Column]:
             "day": F.dayofmonth(x).cast("int")}
 
 
-def utc_stamp_text(ts: Column | str) -> Column:
-    """An instant as ISO-8601 UTC text, e.g. ``2024-01-31T08:05:00Z``."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+def _in_utc(ts: Column | str) -> Column:
+    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+
+
+def utc_stamp_text(ts: Column | str, zone: str = "Z") -> Column:
+    """An instant as ISO-8601 text in UTC, e.g. ``2024-01-31T08:05:00Z``; ``zone`` is how UTC is written."""
+    return F.concat(F.date_format(_in_utc(ts), "yyyy-MM-dd'T'HH:mm:ss"), F.lit(zone))
 
 
 def run_id(ts: Column | str) -> Column:
-    """A compact run identifier from an instant, e.g. ``20240131T080500``."""
-    return F.date_format(_col(ts), "yyyyMMdd'T'HHmmss")
+    """A compact run identifier from an instant in UTC, e.g. ``20240131T080500``, whatever the session's zone."""
+    return F.date_format(_in_utc(ts), "yyyyMMdd'T'HHmmss")

@@ -78,6 +78,32 @@ def require_foreign_keys(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]
         raise ValueError(f"the fact's {found.key} {found.value} has no dimension row")
 
 
+def key_audit(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """One row per foreign key of ``fact``: its null and orphan rows, and the members it never names.
+
+    ``dims`` maps each key column to its dimension and that one's key.  The
+    fact is read once and counted per key; these counts then meet the members in
+    one aggregate, which shows orphans on one side and unused members on the other.
+    """
+    def side(column: Column, key: Column, rows: Column, members: Column) -> list[Column]:
+        return [column.alias("key_column"), key.cast("string").alias("key"), rows.cast("bigint").alias("rows"), members.cast("bigint").alias("members")]
+
+    none = F.lit(0)
+    pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("key")) for name in dims]))
+    named = fact.select(pairs.alias("of")).groupBy("of").agg(F.count("*").alias("n")).select(
+        *side(F.col("of.name"), F.col("of.key"), F.col("n"), none))
+    known = [dim.select(*side(F.lit(name), F.col(key), none, F.lit(1))) for name, (dim, key) in dims.items()]
+    # A row without key, fact or member keeps a key in the result when both its tables are empty.
+    empty = fact.sparkSession.createDataFrame([(name,) for name in dims], "name string").select(*side(F.col("name"), F.lit(None), none, none))
+    met = reduce(DataFrame.unionByName, [named, *known, empty]).groupBy("key_column", "key").agg(
+        F.sum("rows").alias("rows"), F.sum("members").alias("members"))
+    has_key = F.col("key").isNotNull()
+    return met.groupBy("key_column").agg(
+        F.sum("rows").alias("fact_rows"), F.sum(F.when(~has_key, F.col("rows")).otherwise(0)).alias("null_keys"),
+        F.sum(F.when(has_key & (F.col("members") == 0), F.col("rows")).otherwise(0)).alias("orphan_rows"),
+        F.sum("members").alias("members"), F.sum(F.when(F.col("rows") == 0, F.col("members")).otherwise(0)).alias("unused_members"))
+
+
 def reason_counts(tagged: DataFrame, reason: str, reasons: list[str]) -> DataFrame:
     """One row: rows read, rows passed (null reason) and one count per reason."""
     aggs = [F.count(F.lit(1)).alias("rows_read"),

@@ -13,12 +13,12 @@ dimension row but moves far less data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.dates import date_key
 from starweave.functions.numbers import parse_decimal_comma
-from starweave.functions.dates import parse_timestamp
+from starweave.functions.dates import parse_timestamp, run_id, utc_stamp_text
 from starweave.operators.clean import (
     fill_constant, impute_mean, normalize_text_columns, recode_values, upper_columns,
 )
@@ -465,3 +465,58 @@ def airline_monthly_punctuality(star) -> DataFrame:
     coded = stats.join(_airline_codes(star), "airline_sk")
     return coded.select("airline_code", "year", "month", "flights", "avg_delay",
                         punctuality_band(F.col("avg_delay")).alias("band"))
+
+
+def airport_season_peaks(star) -> DataFrame:
+    """Movements, mean delay and rank of every month of every airport.
+
+    A flight is a departure of its origin and an arrival of its destination, in
+    its departure month.  The fact is summed per airport pair and month before
+    its two roles are counted, and the windows hold an airport's months only.
+    """
+    sums = _year_month_day(star.fact).groupBy("origin_airport_sk", "destination_airport_sk", "year", "month").agg(
+        _count(), F.sum("delay_min").alias("delay"), F.count("delay_min").alias("delays"))
+    role = lambda name, departs: F.struct(F.col(f"{name}_airport_sk").alias("airport_sk"), F.lit(departs).alias("departs"))
+    roles = sums.select("*", F.inline(F.array(role("origin", 1), role("destination", 0))))
+    months = roles.groupBy("airport_sk", "year", "month").agg(
+        F.sum(F.col("flights") * F.col("departs")).alias("departures"), F.sum(F.col("flights") * (1 - F.col("departs"))).alias("arrivals"),
+        F.sum("flights").alias("movements"), F.try_divide(F.sum("delay"), F.sum("delays")).alias("avg_delay"))
+    airport = Window.partitionBy("airport_code")
+    return months.join(star.airport, "airport_sk").select(
+        "airport_code", "year", "month", "departures", "arrivals", "movements", "avg_delay", punctuality_band(F.col("avg_delay")).alias("band"),
+        (F.col("movements") / F.avg("movements").over(airport)).alias("load_index"),
+        F.row_number().over(airport.orderBy(F.col("movements").desc(), "year", "month")).alias("busy_rank"))
+
+
+def export_run(summary: DataFrame, folder: str, instant: Column) -> str:
+    """Write ``summary`` as one file in ``run=<UTC stamp>`` below ``folder``; only an export of the same stamp is replaced."""
+    stamped = summary.sparkSession.range(1).select(run_id(instant), utc_stamp_text(instant, "+00:00")).first()
+    path = f"{folder.rstrip('/')}/run={stamped[0]}Z"
+    write_parquet(summary.withColumn("created_at_utc", F.lit(stamped[1])).coalesce(1), path)
+    return path
+
+
+def read_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """All exported runs; ``run`` is the stamp of each."""
+    stored = spark.read.option("basePath", folder).parquet(f"{folder}/run=*")
+    return stored.withColumn("run", F.col("run").cast("string")).select("run", "created_at_utc", *[c for c in stored.columns if c not in ("run", "created_at_utc")])
+
+
+def double_bookings(star) -> DataFrame:
+    """Pairs of flights that occupy one passenger at the same time.
+
+    The later departure lies in the earlier flight, so flights meet on that
+    day only: a passenger's flights are never all compared with each other.
+    """
+    flies = (F.col("arrival_ts") > F.col("departure_ts")) & (F.coalesce("status", F.lit("")) != "CANCELLED")
+    flights = star.fact.where(flies).select("record_id", "passenger_sk", "departure_ts", "arrival_ts").dropDuplicates(["record_id"])
+    place = F.struct("departure_ts", "record_id")
+    departs = flights.select("passenger_sk", F.to_date("departure_ts").alias("day"), place.alias("late"), F.col("arrival_ts").alias("late_arrival"))
+    days = F.sequence(F.to_date("departure_ts"), F.to_date("arrival_ts"))
+    under_way = flights.select("passenger_sk", F.explode(days).alias("day"), place.alias("early"), F.col("arrival_ts").alias("early_arrival"))
+    pairs = departs.join(under_way, ["passenger_sk", "day"]).where((F.col("early") < F.col("late")) & (F.col("early_arrival") > F.col("late.departure_ts")))
+    ids = [F.col("early.record_id"), F.col("late.record_id")]
+    overlap = F.timestamp_diff("MINUTE", F.col("late.departure_ts"), F.least("early_arrival", "late_arrival"))
+    return join_dimension(pairs, star.passenger.select("passenger_sk", "passenger_id"), "passenger_sk").select(
+        F.least(*ids).alias("record_id"), F.greatest(*ids).alias("other_record_id"), "passenger_id",
+        F.col("late.departure_ts").alias("overlap_start"), overlap.alias("overlap_min"))

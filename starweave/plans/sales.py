@@ -16,7 +16,7 @@ from functools import reduce
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.dates import date_key, parse_date
@@ -230,7 +230,7 @@ class StoredSalesStar:
     """The tables a sales star load wrote, read back; cube reads run over these."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        base = out_dir.rstrip("/")
+        base = self.folder = out_dir.rstrip("/")
         read = {name: spark.read.parquet(f"{base}/{name}") for name in STAR_TABLES}
         self.customer = read["dim_customer"]
         self.product = read["dim_product"]
@@ -419,3 +419,49 @@ def insert_missing_dates(spark: SparkSession, union: DataFrame, path: str) -> Da
     missing = stage(missing_calendar_rows(current, union, "sale_date"), "calendar-missing")
     write_parquet(missing, path, mode="append")
     return spark.read.parquet(path)
+
+
+def customer_retention(star: StoredSalesStar) -> DataFrame:
+    """Per month of first purchase and month since: customers still buying and what they spend.
+
+    Sales are summed per customer and month first; windows hold one customer's
+    months.  Every month from a cohort's first to the latest has a row.
+    """
+    bought = star.fact.where("quantity > 0").groupBy("customer_sk", F.floor(F.col("date_sk") / 100).cast("int").alias("month")).agg(
+        F.sum("net_amount").alias("net"))
+    month = F.make_date(F.floor(F.col("month") / 100).cast("int"), (F.col("month") % 100).cast("int"), F.lit(1))
+    monthly = join_dimension(bought, star.customer.select("customer_sk", "customer_id"), "customer_sk").groupBy(
+        "customer_id", month.alias("active_month")).agg(F.sum("net").alias("net"))
+    monthly = stage(monthly.withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("customer_id"))), "retention-months")
+    cohorts = monthly.where("active_month = cohort_month").groupBy("cohort_month").agg(F.count("*").alias("cohort_customers"))
+    latest = monthly.agg(F.max("active_month")).scalar()
+    grid = cohorts.select("*", F.explode(F.sequence("cohort_month", latest, F.expr("interval 1 month"))).alias("active_month"))
+    active = monthly.groupBy("cohort_month", "active_month").agg(F.count("*").alias("active"), F.sum("net").alias("net"))
+    customers = F.coalesce("active", F.lit(0)).cast("bigint")
+    return grid.join(active, ["cohort_month", "active_month"], "left").select(
+        "cohort_month", "active_month", F.months_between("active_month", "cohort_month").cast("int").alias("months_since"), "cohort_customers",
+        customers.alias("active_customers"), (customers / F.col("cohort_customers")).alias("retention"),
+        F.coalesce("net", F.lit(0)).cast("decimal(28,2)").alias("net_amount"))
+
+
+def stock_variance(db: DataFrame, wb: DataFrame) -> DataFrame:
+    """Per product: stock that left the shelves against units sold, and the cost of the difference.
+
+    Lines with an unknown stock or quantity are counted and enter nothing else.
+    """
+    whole = lambda name: F.when(~F.isnan(name), F.col(name)).try_cast("bigint")
+    lines = union_all([
+        db.select(blank_to_null("product_sku").alias("product_sku"), F.col("stock_before").cast("bigint").alias("opening"),
+                  F.col("stock_after").cast("bigint").alias("closing"), F.col("quantity_sold").cast("bigint").alias("sold"), "unit_cost"),
+        wb.select(blank_to_null("product_sku").alias("product_sku"), whole("stock_start").alias("opening"),
+                  whole("stock_end").alias("closing"), whole("quantity_sold").alias("sold"), round_half_up_cents("unit_cost").alias("unit_cost"))])
+    drop = F.col("opening") - F.col("closing")
+    gap = drop - F.col("sold")
+    sums = lines.groupBy("product_sku").agg(
+        F.count("*").alias("lines"), F.count_if(gap.isNull()).alias("unknown_lines"),
+        F.sum(F.when(gap.isNotNull(), F.col("sold"))).alias("sold"), F.sum(F.when(gap.isNotNull(), drop)).alias("dropped"),
+        F.count_if(gap != 0).alias("variance_lines"), F.sum(gap * F.coalesce("unit_cost", F.lit(0))).alias("cost"))
+    none = lambda name: F.coalesce(name, F.lit(0))
+    return sums.select("product_sku", "lines", "unknown_lines", none("sold").alias("units_sold"), none("dropped").alias("stock_drop"),
+                       (none("dropped") - none("sold")).alias("unexplained_units"), "variance_lines",
+                       none("cost").cast("decimal(38,2)").alias("unexplained_cost"))

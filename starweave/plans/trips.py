@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.sources import manifest
@@ -230,3 +230,83 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue"),
         F.avg("total_amount").alias("mean_amount"))
     return by_hour.withColumn("trip_share", F.col("total_trips") / total)
+
+
+# Days before the forecast day whose trips the forecast averages.
+FORECAST_LAGS = [7, 14, 21, 28]
+
+
+def zone_demand_forecast(trips: DataFrame, start: dt.date, end: dt.date, known_until: dt.date) -> DataFrame:
+    """Forecast and actual trips of every pickup zone on every day from ``start`` to ``end``.
+
+    The forecast is the mean of the same weekday's trips in the last four weeks.
+    Trips are counted per zone and day first; each count is then passed on to
+    the days whose forecast it enters, so no row looks at later days.  After
+    ``known_until`` the actual trips are null.
+    """
+    zone, day = F.col("pickup_location_id"), F.col("trip_date")
+    counts = trips.groupBy("pickup_location_id", F.to_date("pickup_datetime").alias("trip_date")).agg(F.count("*").alias("trips"))
+    # Day 0 is the day itself; every zone also gets each day once with no trips, so that days without trips exist.
+    passed_on = counts.select(zone, F.col("trips"), F.explode(F.array(*map(F.lit, [0, *FORECAST_LAGS]))).alias("lag"), day).select(
+        zone, F.date_add(day, F.col("lag")).alias("trip_date"), "lag", "trips")
+    grid = counts.select(zone).distinct().select(
+        zone, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("trip_date"), F.lit(0).alias("lag"), F.lit(0).cast("bigint").alias("trips"))
+    summed = passed_on.where(day.between(F.lit(start), F.lit(end))).unionByName(grid).groupBy("pickup_location_id", "trip_date").agg(
+        (F.sum(F.when(F.col("lag") > 0, F.col("trips")).otherwise(0)) / len(FORECAST_LAGS)).alias("forecast_trips"),
+        F.sum(F.when(F.col("lag") == 0, F.col("trips"))).alias("found"))
+    actual = F.when(day <= F.lit(known_until), F.col("found"))
+    return summed.select(zone, day, "forecast_trips", actual.alias("actual_trips"), F.abs(actual - F.col("forecast_trips")).alias("absolute_error"))
+
+
+def fleet_peak(trips: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The most trips under way at once on every day, when that starts, and the hours driven.
+
+    A trip is under way from its pickup to just before its drop-off, over
+    midnight too.  Starts and ends are summed per instant before the running
+    total, which each day begins anew with the trips that midnight finds under
+    way; so a window holds the instants of one day.
+    """
+    distinct = trips.select([c for c in trips.columns if c != DAY_COLUMN]).distinct()
+    first, last = F.lit(start), F.lit(end)
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    lasting = distinct.where(dropoff > pickup).groupBy("pickup_datetime", "dropoff_datetime").agg(F.count("*").alias("trips"))
+    # A trip ends before the instant of its drop-off, so one that ends at midnight has no part in the new day.
+    final = F.to_date(dropoff - F.expr("interval 1 microsecond"))
+    days = F.explode(F.sequence(F.greatest(F.to_date(pickup), first), F.least(final, last))).alias("trip_date")
+    parts = lasting.where((F.to_date(pickup) <= last) & (final >= first)).select("pickup_datetime", "dropoff_datetime", "trips", days)
+    midnight = lambda date: date.cast("timestamp_ntz")
+    parts = parts.select("trip_date", "trips", F.greatest(pickup, midnight(F.col("trip_date"))).alias("begins"),
+                         F.least(dropoff, midnight(F.date_add("trip_date", 1))).alias("ends"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("begins"), F.col("ends")) / 1e6
+    events = parts.select("trip_date", F.inline(F.array(
+        F.struct(F.col("begins").alias("at"), F.col("trips").alias("change"), (seconds * F.col("trips")).alias("seconds")),
+        F.struct(F.col("ends").alias("at"), (-F.col("trips")).alias("change"), F.lit(0.0).alias("seconds")))))
+    instants = events.groupBy("trip_date", "at").agg(F.sum("change").alias("change"), F.sum("seconds").alias("seconds"))
+    running = F.sum("change").over(Window.partitionBy("trip_date").orderBy("at"))
+    peaks = instants.withColumn("under_way", running).groupBy("trip_date").agg(
+        F.max("under_way").alias("peak_trips"), F.min_by("at", F.struct(-F.col("under_way"), F.col("at"))).alias("peak_start"),
+        (F.sum("seconds") / 3600).alias("busy_hours"))
+    every_day = trips.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("trip_date"))
+    return every_day.join(peaks, "trip_date", "left").select(
+        "trip_date", F.coalesce("peak_trips", F.lit(0)).cast("bigint").alias("peak_trips"), "peak_start", F.coalesce("busy_hours", F.lit(0.0)).alias("busy_hours"))
+
+
+def file_check(raw: DataFrame, start: dt.datetime = RANGE_START, end: dt.datetime = RANGE_END) -> DataFrame:
+    """Rows of each monthly file that distort demand or revenue, by kind.
+
+    Equal rows are first merged with their number, so a file's rows are never
+    gathered; -0 and 0 are equal, as are NaN and NaN.
+    """
+    same = raw.groupBy(*raw.columns).agg(F.count("*").alias("_sw_n"))
+    pickup, n = F.col("pickup_datetime"), F.col("_sw_n")
+    lo, hi = (F.lit(str(bound)).cast("timestamp_ntz") for bound in (start, end))
+    kinds = {
+        "outside_range": ~pickup.between(lo, hi),
+        "other_month": (F.year(pickup) != F.col("data_file_year")) | (F.month(pickup) != F.col("data_file_month")),
+        "backwards": F.col("dropoff_datetime") < pickup,
+        "no_distance": F.col("trip_distance") <= 0,
+        "refunds": F.col("total_amount") < 0,
+    }
+    return same.groupBy(*FILE_COLUMNS).agg(
+        F.sum(n).alias("trips"), (F.sum(n) - F.count("*")).alias("repeated_trips"),
+        *[F.sum(F.when(fits, n).otherwise(0)).alias(name) for name, fits in kinds.items()])

@@ -9,6 +9,7 @@ with its statement.
 from __future__ import annotations
 
 import functools
+import re
 from pathlib import Path
 
 from starweave.session import apply_runtime_conf
@@ -17,8 +18,16 @@ _HERE = Path(__file__).parent
 
 
 def result_statements() -> dict[str, str]:
-    """Job name -> DuckDB SQL stating its result, for every job that has one."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Job name -> DuckDB SQL stating its result, for every job that has one.
+
+    ``{job}`` in a statement stands for the result of that other job.
+    """
+    texts = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+
+    def whole(text: str) -> str:
+        return re.sub(r"\{(\w+)\}", lambda m: f"(\n{whole(texts[m[1]])})" if m[1] in texts else m[0], text)
+
+    return {name: whole(text) for name, text in texts.items()}
 
 
 def job(fn):

@@ -163,3 +163,15 @@ def airline_kpi_summary(spark: SparkSession, base: str) -> DataFrame:
 def airline_monthly_punctuality(spark: SparkSession, base: str) -> DataFrame:
     """Flights, mean delay and punctuality band per airline and departure month."""
     return fl.airline_monthly_punctuality(_star(spark, base))
+
+
+@job
+def airport_season_peaks(spark: SparkSession, base: str) -> DataFrame:
+    """Movements, mean delay and rank of each airport's months, to plan staff for the high season."""
+    return fl.airport_season_peaks(_star(spark, base))
+
+
+@job
+def passenger_double_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of flights that are booked for one passenger and overlap in time."""
+    return fl.double_bookings(_star(spark, base))

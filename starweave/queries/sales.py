@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.operators.baskets import pair_strength
+from starweave.operators.history import daily_value, dated_versions
 from starweave.queries import job
 from starweave.plans import sales as sl
+from starweave.plans.sales_append import append_sales, appended_facts
 from starweave.session import job_dir
-from starweave.sources.files import table_path
+from starweave.sources.catalog import publish_checked
+from starweave.sources.files import read_table, table_path
 from starweave.sources.jdbc import derby_url, read_in_ranges, replace_rows
 
 
@@ -151,6 +155,52 @@ def calendar_insert_missing(spark: SparkSession, base: str) -> DataFrame:
     return sl.insert_missing_dates(spark, sl.sources_union(*sl.read_sources(spark, base)), path)
 
 
+@job
+def customer_segment_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer's segment over time with validity dates, from the sale days of both sources."""
+    union = sl.sources_union(*sl.read_sources(spark, base))
+    daily = daily_value(union, "customer_id", "sale_date", "customer_segment")
+    return dated_versions(daily, "customer_id", "sale_date", "customer_segment")
+
+
+@job
+def sales_star_append(spark: SparkSession, base: str) -> DataFrame:
+    """The facts of a star that takes database sales year by year of registration, each year once."""
+    entries = append_sales(spark, read_table(spark, base, "retail_lines"), F.substring("registered_utc", 1, 4), job_dir(spark, "sales_append", base))
+    return appended_facts(spark, entries)
+
+
+#: Columns that other tools may rely on to be filled.
+REQUIRED_COLUMNS = {"customer_sk", "customer_id", "product_sk", "product_sku", "date_sk", "full_date", "sale_sk", "transaction_id"}
+
+
+@job
+def sales_warehouse_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the stored star as tables of the database ``sales_warehouse``; returns the dictionary of their columns."""
+    star = _stored(spark, base)
+    tables = {name: f"{star.folder}/{name}" for name in ("dim_customer", "dim_product", "dim_calendar", "fact_sales")}
+    return publish_checked(spark, "sales_warehouse", tables, REQUIRED_COLUMNS)
+
+
+@job
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products in the same transactions, with confidence both ways and lift; returns don't count."""
+    lines = sl.database_lines(read_table(spark, base, "retail_lines")).where("quantity > 0")
+    return pair_strength(lines, "transaction_id", "product_sku")
+
+
+@job
+def inventory_stock_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Products whose recorded stock moves differ from the units sold, with the cost of the difference."""
+    return sl.stock_variance(*sl.read_sources(spark, base))
+
+
+@job
+def sales_customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Customers who keep buying in the months after their first purchase, and what they spend."""
+    return sl.customer_retention(_stored(spark, base))
+
+
 # Declared column types of the exported fact table (None keeps the JDBC driver's default types).
 FACT_DB_TYPES = None
 

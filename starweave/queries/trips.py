@@ -16,6 +16,8 @@ from starweave.sources import manifest
 from starweave.sources.files import count_rows, table_path
 
 SCAN_DAY = dt.date(2022, 1, 15)
+#: The last day of which the stored table holds all trips.
+LAST_WHOLE_DAY = dt.date(2022, 12, 30)
 
 
 def _raw_path(base: str) -> str:
@@ -191,3 +193,22 @@ def trips_models_end_to_end(spark: SparkSession, base: str) -> DataFrame:
 def trips_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
     """Trips, revenue, mean amount and share of all trips per hour of day."""
     return tp.hourly_profile(_stored(spark, base))
+
+
+@job
+def trips_zone_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Daily trips per pickup zone forecast from the last four weeks, beside the trips that came."""
+    # The first day with four weeks of trips before it, the last one with a forecast, and the last whole day stored.
+    return tp.zone_demand_forecast(_stored(spark, base), dt.date(2022, 1, 29), dt.date(2023, 1, 6), LAST_WHOLE_DAY)
+
+
+@job
+def trips_fleet_peak(spark: SparkSession, base: str) -> DataFrame:
+    """The most taxis under way at once on each day and when; equal rows are one trip."""
+    return tp.fleet_peak(_stored(spark, base), tp.RANGE_START.date(), LAST_WHOLE_DAY)
+
+
+@job
+def trips_file_check(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of each monthly trip file that would distort demand or revenue, by kind."""
+    return tp.file_check(tp.read_taxi_trips(spark, base))
