@@ -90,14 +90,14 @@ def insert_if_absent(new: DataFrame, target: DataFrame, keys: list[str]) -> Data
     return new.join(target.select(*keys).distinct(), keys, "left_anti")
 
 
-# How many of the most frequent keys are treated as hot, and over how many
-# salt values each hot key's rows are spread.
+# How many of the most frequent keys are treated as hot, and how many rows of
+# one key a task should get: a hot key is spread over as many tasks as it needs.
 HOT_KEYS = 64
-SALTS = 32
+ROWS_PER_SALT = 1_000_000
 
 
 def hot_keys(df: DataFrame, keys: str | list[str], limit: int = HOT_KEYS) -> DataFrame:
-    """The ``limit`` most frequent key values of ``df`` (at most ``limit`` rows).
+    """The ``limit`` most frequent key values of ``df`` and the ``_sw_salts`` tasks each needs (at most ``limit`` rows).
 
     Counting is a partial-then-final aggregate, so even a key holding a third
     of the rows is counted on the map side; the top-k keeps ``limit`` rows per
@@ -106,12 +106,16 @@ def hot_keys(df: DataFrame, keys: str | list[str], limit: int = HOT_KEYS) -> Dat
     on = [keys] if isinstance(keys, str) else list(keys)
     counts = df.where(F.greatest(*[F.col(k).isNotNull() for k in on]) if len(on) > 1
                       else F.col(on[0]).isNotNull()).groupBy(*on).agg(F.count(F.lit(1)).alias("_sw_n"))
-    return counts.orderBy(F.col("_sw_n").desc(), *on).limit(limit).select(*on)
+    return counts.orderBy(F.col("_sw_n").desc(), *on).limit(limit).select(
+        *on, F.ceil(F.col("_sw_n") / ROWS_PER_SALT).cast("int").alias("_sw_salts"))
 
 
 def salted_join(large: DataFrame, keyed: DataFrame, keys: str | list[str], hot: DataFrame,
-                how: str = "inner", salts: int = SALTS) -> DataFrame:
-    """Join ``large`` to ``keyed`` (few rows per key), spreading hot keys over ``salts`` tasks.
+                how: str = "inner", salts: int | None = None) -> DataFrame:
+    """Join ``large`` to ``keyed`` (few rows per key), spreading each hot key over several tasks.
+
+    ``hot`` comes from ``hot_keys``, which derives the number of tasks from a
+    key's counted rows; ``salts`` sets one number for all.
 
     Rows of ``large`` whose key is in ``hot`` get a salt from a hash of the
     whole row (deterministic, so a retried task salts the same way); the
@@ -120,20 +124,19 @@ def salted_join(large: DataFrame, keyed: DataFrame, keys: str | list[str], hot:
     it was built with, whatever the data size.
     """
     on = [keys] if isinstance(keys, str) else list(keys)
-    flag = F.broadcast(hot.select(*on).withColumn("_sw_hot", F.lit(True)))
+    flag = F.broadcast(hot.select(*on, (F.lit(salts) if salts else F.col("_sw_salts")).alias("_sw_hot")))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     salted = (large.join(flag, on, "left")
-              .withColumn("_sw_salt", F.when(F.col("_sw_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+              .withColumn("_sw_salt", F.coalesce(F.pmod(row_hash, F.col("_sw_hot")), F.lit(0)))
               .drop("_sw_hot"))
     spread = (keyed.join(flag, on, "left")
-              .withColumn("_sw_salt", F.explode(F.when(F.col("_sw_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                                .otherwise(F.array(F.lit(0)))))
+              .withColumn("_sw_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_sw_hot", F.lit(1)) - 1)))
               .drop("_sw_hot"))
     return salted.join(spread, on + ["_sw_salt"], how).drop("_sw_salt")
 
 
 def skew_aware_join(large: DataFrame, keyed: DataFrame, keys: str | list[str], how: str = "inner",
-                    limit: int = HOT_KEYS, salts: int = SALTS) -> DataFrame:
+                    limit: int = HOT_KEYS, salts: int | None = None) -> DataFrame:
     """``salted_join`` with the hot keys taken from ``large`` itself."""
     return salted_join(large, keyed, keys, hot_keys(large, keys, limit), how, salts)
 

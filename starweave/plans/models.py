@@ -169,8 +169,10 @@ def fare_metrics(scored: DataFrame) -> DataFrame:
         (1 - F.try_divide("_var_err", "_var_y")).alias("explained_variance"))
 
 
-def roc_auc(scored: DataFrame, label: str, score: str) -> float:
-    """Exact area under the ROC curve (no binning; tied scores count half)."""
+def roc_auc(scored: DataFrame, label: str, score: str) -> float | None:
+    """Exact area under the ROC curve (no binning; tied scores count half); none without rows."""
+    if scored.isEmpty():
+        return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label,
                                               metricName="areaUnderROC", numBins=0)
     return evaluator.evaluate(scored.select(F.col(score).cast("double").alias(score),
@@ -193,7 +195,7 @@ def payment_metrics(scored: DataFrame) -> DataFrame:
     precision = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
     recall = F.try_divide(F.col("tp"), F.col("tp") + F.col("fn"))
     return stats.select(
-        (F.col("hit") / F.col("n")).alias("accuracy"), precision.alias("precision"),
+        F.try_divide("hit", "n").alias("accuracy"), precision.alias("precision"),
         recall.alias("recall"),
         F.try_divide(2 * precision * recall, precision + recall).alias("f1_score"),
         "log_loss", F.lit(auc).cast("double").alias("roc_auc"))

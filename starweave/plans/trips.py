@@ -206,20 +206,20 @@ def day_counts(spark: SparkSession, table_path: str, versions: list[str]) -> Dat
     return table.groupBy(DAY_COLUMN).agg(F.count(F.lit(1)).alias("trips"))
 
 
-def ensure_stored(spark: SparkSession, raw_path: str, table_path: str,
-                  partitions: int | None = None, force: bool = False) -> DataFrame:
-    """Store the day-split table unless it already holds this exact source.
+#: Raise this when the kept range or the layout changes, so the table is stored again.
+LAYOUT_VERSION = 1
 
-    A manifest beside the table records the source's file listing; a match
-    means the stored table is current and is read as is.  ``force`` rewrites
-    the table regardless (a rerun of the load replaces it).
+
+def current_table(spark: SparkSession, raw_path: str, out_dir: str, partitions: int | None = None, force: bool = False) -> str:
+    """The folder below ``out_dir`` with the day-split table of this exact source, stored first when needed.
+
+    Every load writes a folder of its own and names it last, so a load that
+    stops leaves the earlier table in use.  ``force`` stores it again regardless.
     """
-    manifest_path = f"{table_path.rstrip('/')}_manifest"
-    if force or not manifest.is_current(spark, manifest_path, [raw_path]):
-        found = manifest.seen(spark, [raw_path])
-        store_partitioned(in_range(spark.read.parquet(raw_path)), table_path, partitions)
-        manifest.record(spark, manifest_path, found)
-    return read_stored(spark, table_path)
+    def load(folder: str) -> None:
+        store_partitioned(in_range(spark.read.parquet(raw_path)), folder, partitions)
+
+    return manifest.current_folder(spark, out_dir, [raw_path], LAYOUT_VERSION, load, force)
 
 
 def hourly_profile(trips: DataFrame) -> DataFrame:

@@ -212,4 +212,4 @@ def sales_fact_db_export(spark: SparkSession, base: str) -> DataFrame:
     """
     url = derby_url(f"{job_dir(spark, 'sales_db', base)}/warehouse")
     replace_rows(_stored(spark, base).fact, url, "FACT_SALES", FACT_DB_TYPES)
-    return read_in_ranges(spark, url, "FACT_SALES", "sale_sk", slices=4)
+    return read_in_ranges(spark, url, "FACT_SALES", "sale_sk")

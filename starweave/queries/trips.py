@@ -24,28 +24,30 @@ def _raw_path(base: str) -> str:
     return table_path(base, "taxi_trips")
 
 
+def _folder(spark: SparkSession, base: str, force: bool = False) -> str:
+    return tp.current_table(spark, _raw_path(base), job_dir(spark, "trips_by_day", base), force=force)
+
+
 def _stored(spark: SparkSession, base: str) -> DataFrame:
-    return tp.ensure_stored(spark, _raw_path(base), job_dir(spark, "trips_by_day", base))
+    return tp.read_stored(spark, _folder(spark, base))
 
 
 @job
 def trips_partitioned_load(spark: SparkSession, base: str) -> DataFrame:
     """Store the kept trips with one folder per pickup day, clustered by zone; returns the table."""
-    return tp.ensure_stored(spark, _raw_path(base), job_dir(spark, "trips_by_day", base), force=True)
+    return tp.read_stored(spark, _folder(spark, base, force=True))
 
 
 @job
 def trips_day_scan(spark: SparkSession, base: str) -> DataFrame:
     """The trips of 2022-01-15 read from that day's folder only."""
-    _stored(spark, base)
-    return tp.read_day(spark, job_dir(spark, "trips_by_day", base), SCAN_DAY)
+    return tp.read_day(spark, _folder(spark, base), SCAN_DAY)
 
 
 @job
 def trips_scan_cost(spark: SparkSession, base: str) -> DataFrame:
     """Files and bytes a one-day read touches in the raw file and in the day-split table."""
-    _stored(spark, base)
-    return tp.scan_cost(spark, _raw_path(base), job_dir(spark, "trips_by_day", base), SCAN_DAY)
+    return tp.scan_cost(spark, _raw_path(base), _folder(spark, base), SCAN_DAY)
 
 
 @job
@@ -85,18 +87,13 @@ def _current_model(spark: SparkSession, base: str, name: str, train, training: D
                    force: bool):
     """The stored model for this source, trained (and stored) first when needed.
 
-    A manifest of the raw trip files beside the model tells whether it was
-    trained on the current data; scoring and evaluation jobs then reuse it.
+    Scoring and evaluation jobs reuse a model that was trained on the current
+    trip files.  A training that stops leaves the earlier model in use.
     """
-    path = job_dir(spark, name, base)
-    sources = [_raw_path(base)]
-    if force or not manifest.is_current(spark, f"{path}_manifest", sources):
-        found = manifest.seen(spark, sources)
-        rows = training if training is not None else _training_rows(spark, base, name)
-        model = train(rows, path)
-        manifest.record(spark, f"{path}_manifest", found)
-        return model
-    return md.load_model(path)
+    def load(folder: str) -> None:
+        train(training if training is not None else _training_rows(spark, base, name), folder)
+
+    return md.load_model(manifest.current_folder(spark, job_dir(spark, name, base), [_raw_path(base)], tp.LAYOUT_VERSION, load, force))
 
 
 def _training_rows(spark: SparkSession, base: str, name: str) -> DataFrame:

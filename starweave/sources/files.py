@@ -17,15 +17,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a headed CSV file or folder; a missing path is an error.
 
     Without a schema the columns are read as text, which is what the cleaning
-    steps expect; inference would need an extra pass over the data.  Quoted
-    values may hold line breaks, so a file is read by one task; large exports
-    should have many files.
+    steps expect; inference would need an extra pass over the data.  As quoted
+    values may hold line breaks, a file is read by one task; say
+    ``line_breaks=False`` if none do, and large files are read by several.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -1,8 +1,8 @@
 """Source manifests: remember which exact input a stored result was built from.
 
-A manifest is a small Parquet table beside a stored result holding, per
+A manifest is a small Parquet table beside the stored results holding, per
 source path, the file count, total bytes and latest change time from the
-file listing.  When the listing still matches, the stored result is current
+file listing, and the folder of the result.  When the listing still matches, the stored result is current
 and can be read instead of rebuilt.
 """
 
@@ -34,25 +34,8 @@ def _rows(df: DataFrame) -> list[tuple]:
     return sorted(tuple(r) for r in df.collect())
 
 
-def is_current(spark: SparkSession, manifest_path: str, paths: list[str]) -> bool:
-    """True when the manifest exists and matches the sources' listing now."""
-    try:
-        stored = _rows(spark.read.parquet(manifest_path))
-    except Exception as err:  # no manifest yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return False
-    return stored == _rows(listing(spark, paths))
-
-
-def record(spark: SparkSession, manifest_path: str, found: list[tuple]) -> None:
-    """Write the sources' listing, taken before the load, as the manifest (after the result is stored)."""
-    spark.createDataFrame(found, "source string, files bigint, bytes bigint, modified string").coalesce(1).write.mode(
-        "overwrite").parquet(manifest_path)
-
-
 def seen(spark: SparkSession, paths: list[str]) -> list[tuple]:
-    """The sources' listing now, for ``record``; files that arrive later make it outdated."""
+    """The sources' listing now."""
     return _rows(listing(spark, paths))
 
 

@@ -65,3 +65,12 @@ def test_measured_size_counts_text_bytes(spark):
     from starweave.operators.joins import measured_size
     df = spark.createDataFrame([("ab", 1), ("ñ", 2), (None, 3)], "s string, n int")
     assert measured_size(df) == (3, (2 + 4) + (2 + 4) + (0 + 4))
+
+
+def test_a_hot_key_gets_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    monkeypatch.setattr("starweave.operators.joins.ROWS_PER_SALT", 100)
+    large = spark.range(1000).selectExpr("id", "if(id < 750, 1, id) AS k")
+    hot = hot_keys(large, "k", 3)
+    assert {r.k: r._sw_salts for r in hot.collect()}[1] == 8
+    keyed = spark.range(1000).selectExpr("id AS k", "id * 2 AS v")
+    assert salted_join(large, keyed, "k", hot).where("v = 2 * k").count() == 1000

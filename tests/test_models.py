@@ -108,3 +108,8 @@ def test_stored_models_score_like_the_fitted_ones(spark, kept, scratch):
     p2 = md.payment_predictions(loaded, rows).orderBy("pickup_datetime", "probability").select("probability").collect()
     assert [r[0] for r in p1] == pytest.approx([r[0] for r in p2])
     assert fitted is not None
+
+
+def test_metrics_of_no_rows_are_null(spark):
+    scored = spark.createDataFrame([], "is_credit_card int, probability double, total_amount double, predicted_amount double")
+    assert set(md.payment_metrics(scored).first()) == set(md.fare_metrics(scored).first()) == {None}

@@ -50,6 +50,16 @@ def test_jdbc_ranges_do_not_lose_or_repeat_rows(spark, scratch):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_ranges_hold_equal_numbers_of_rows(spark, scratch):
+    # Made-up keys: half are crowded together, one is very frequent, and one is far away.
+    keys = [*range(1000), *[5000] * 900, *range(10_000, 1_000_000, 10_000), 10 ** 12, None]
+    url = derby_url(os.path.join(scratch, "db"))
+    replace_rows(spark.createDataFrame([(k,) for k in keys], "id long"), url, "T_KEYS")
+    back = read_in_ranges(spark, url, "T_KEYS", "id", slices=10)
+    sizes = [r[1] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(keys) and max(size for size in sizes if size < 900) <= 2.5 * len(keys) / 10 and len(sizes) >= 5
+
+
 def _tiny_workbook() -> bytes:
     # A made-up branch sheet with a shared string, an inline string, a gap and a date serial.
     sheet = ('<?xml version="1.0"?><worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starweave.plans import trips as tp
@@ -134,3 +135,21 @@ def test_backfill_from_separate_files(spark, scratch):
     expected = sorted(tuple(r) for r in tp.in_range(raw).groupBy("pickup_day").agg(
         F.count(F.lit(1)).alias("trips")).collect())
     assert got == expected
+
+
+def test_a_stopped_reload_leaves_the_trip_table_in_use(spark, scratch, monkeypatch):
+    raw, out = os.path.join(tables("sf0.001"), "taxi_trips.parquet"), f"{scratch}/trips"
+    first = tp.current_table(spark, raw, out)
+    rows = tp.read_stored(spark, first).count()
+
+    def stops(df, path, partitions=None):
+        df.limit(5).write.parquet(path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tp, "store_partitioned", stops)
+        with pytest.raises(RuntimeError):
+            tp.current_table(spark, raw, out, force=True)
+        assert tp.current_table(spark, raw, out) == first and tp.read_stored(spark, first).count() == rows
+    again = tp.current_table(spark, raw, out, force=True)
+    assert again != first and tp.read_stored(spark, first).count() == tp.read_stored(spark, again).count() == rows
