@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -12,6 +12,11 @@ SAMPLE_CHARS = 12_000_000
 SAMPLE_LABELS = 1 << 17
 
 
+def within_share(key: Column, part: int, whole: int) -> Column:
+    """Whether a 64-bit hash lies in the lowest ``part`` of ``whole``; no share is too small to be told from 0."""
+    return key <= F.lit(min((1 << 63) - 1, (part << 64) // whole - (1 << 63)))
+
+
 def with_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = SAMPLE_LABELS) -> DataFrame:
     """``docs`` joined to the labels of the same ``key``.
 
@@ -21,8 +26,7 @@ def with_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: i
     labels = labels.distinct()
     count = labels.count()
     if count > most:
-        share = int(most / count * (1 << 20))
-        labels = labels.where(F.pmod(F.xxhash64(*labels.columns), F.lit(1 << 20)) < share)
+        labels = labels.where(within_share(F.xxhash64(*labels.columns), most, count))
     return docs.join(F.broadcast(labels), key)
 
 
@@ -38,8 +42,7 @@ def labelled_sample(rows: DataFrame, text: str = "text", label: str = "label",
         "text is not null and label is not null").where(F.length("text") <= most_chars // 100)
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     if total > most_chars:
-        share = int(most_chars / total * (1 << 20))
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
+        rows = rows.where(within_share(F.xxhash64("text"), most_chars, total))
     return sorted((r[0], r[1]) for r in rows.collect())
 
 

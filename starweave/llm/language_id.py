@@ -28,7 +28,7 @@ LEXICON = 2000
 AFFIXES, INNER = (1, 2, 3, 4), (1, 3)
 NONE = "und"
 #: Bytes of text whose words run through the chain together.
-CHAIN_BYTES = 16 << 20
+CHAIN_BYTES = 8 << 20
 
 
 def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
@@ -36,12 +36,12 @@ def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lexico
     hashed = SpanHash(data)
     word = hashed(starts, ends)
     at = np.minimum(np.searchsorted(lexicon, word), len(lexicon) - 1)
-    columns = [np.where(lexicon[at] == word, TABLE + 1 + at, TABLE)]
+    columns = [np.where(lexicon[at] == word, TABLE + 1 + at, TABLE).astype(np.int32)]
     spans = [(starts, np.minimum(starts + k, ends)) for k in AFFIXES]
     spans += [(np.maximum(ends - k, starts), ends) for k in AFFIXES]
     spans += [(np.minimum(starts + k, ends), np.minimum(starts + k + 3, ends)) for k in INNER]
     for kind, (a, b) in enumerate(spans):
-        columns.append(((hashed(a, b) + np.uint64(kind * 0x9E37)) % np.uint64(TABLE)).astype(np.int64))
+        columns.append(((hashed(a, b) + np.uint64(kind * 0x9E37)) % np.uint64(TABLE)).astype(np.int32))
     return np.stack(columns, axis=1)
 
 
@@ -65,8 +65,9 @@ class LanguageModel:
             words, plain = np.concatenate(words), np.concatenate(plain)
             ends = np.cumsum(words)
             chance, _ = marginals(np.concatenate(scores), ends, self.chain.transitions)
-            sums = np.concatenate([np.zeros((1, len(self.labels))), np.cumsum(chance, axis=0, dtype=np.float64)])
-            shares = (sums[ends] - sums[ends - words]) / np.maximum(words, 1)[:, None]
+            shares, full = np.zeros((len(words), len(self.labels))), words > 0
+            if full.any():
+                shares[full] = np.add.reduceat(chance, (ends - words)[full], axis=0, dtype=np.float64) / words[full, None]
             best = shares.argmax(axis=1)
             for row in range(end - first):
                 letters = plain[row] or words[row] and any(map(str.isalpha, array[first + row].as_py()))
@@ -83,12 +84,14 @@ def fit_language_model(rows: list[tuple[str, str]], turn: int = 40, seed: int =
     languages, as in code-switched text, so transitions are learned too.
     """
     labels = sorted({label for _, label in rows})
-    data, offsets, starts, ends, places = _joined([text for text, _ in rows])
-    word = SpanHash(data)(starts, ends)
+    blocks = [(data, *word_spans(data, offsets, _GAP)) for _, _, data, offsets in text_blocks(pa.array([text for text, _ in rows], pa.string()))]
+    word = np.concatenate([SpanHash(data)(starts, ends) for data, starts, ends, _ in blocks])
     known, counts = np.unique(word, return_counts=True)
     lexicon = np.sort(known[np.argsort(-counts, kind="stable")[:LEXICON]])
-    gold = np.repeat([labels.index(label) for _, label in rows], np.diff(places)).astype(np.int64)
-    active = word_features(data, starts, ends, lexicon)
+    words = np.concatenate([np.diff(places) for *_, places in blocks])
+    gold = np.repeat([labels.index(label) for _, label in rows], words).astype(np.int64)
+    active = np.concatenate([word_features(data, starts, ends, lexicon) for data, starts, ends, _ in blocks])
+    places = np.concatenate([[0], np.cumsum(words)])
     rng = np.random.default_rng(seed)
     cuts = np.unique(np.concatenate([places, np.arange(0, len(word), turn)]))
     runs = np.stack([cuts[:-1], cuts[1:]], axis=1)[rng.permutation(len(cuts) - 1)]
@@ -99,11 +102,6 @@ def fit_language_model(rows: list[tuple[str, str]], turn: int = 40, seed: int =
     return LanguageModel(labels, lexicon, chain.fit(active[order], sequences, gold[order], passes=1))
 
 
-def _joined(values: list[str]):
-    _, _, data, offsets = next(text_blocks(pa.array(values, pa.string()), most=1 << 40))
-    return data, offsets, *word_spans(data, offsets, _GAP)
-
-
 def identify_languages(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "lang",
                        into: str = "detected", most_chars: int = SAMPLE_CHARS // 3) -> DataFrame:
     """``docs`` with a struct ``into``: language, score (0 to 1) and every language's share.

@@ -79,11 +79,14 @@ class LineQuality:
 
 def fit_line_quality(rows: list[tuple[str, int]]) -> LineQuality:
     """Fit on (text, 0 or 1) pairs; every line starts with its text's label."""
-    _, _, data, offsets = next(text_blocks(pa.array([text for text, _ in rows], pa.string()), most=1 << 40))
-    starts, ends, places = word_spans(data, offsets, _NEWLINE)
-    gold = np.repeat(np.array([label for _, label in rows], int), np.diff(places))
-    active = line_features(data, starts, ends, places)
-    return LineQuality(Crf(3 * MEASURES * BINS + 2, 2).fit(active, places[1:], gold, passes=4))
+    active, lines = [], []
+    for _, _, data, offsets in text_blocks(pa.array([text for text, _ in rows], pa.string())):
+        starts, ends, places = word_spans(data, offsets, _NEWLINE)
+        active.append(line_features(data, starts, ends, places).astype(np.int16))
+        lines.append(np.diff(places))
+    lines = np.concatenate(lines)
+    gold = np.repeat(np.array([label for _, label in rows], int), lines)
+    return LineQuality(Crf(3 * MEASURES * BINS + 2, 2).fit(np.concatenate(active), np.cumsum(lines), gold, passes=4))
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "quality",

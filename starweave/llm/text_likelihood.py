@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from math import exp, log, log10
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -24,8 +25,8 @@ from starweave.llm.lattice import BYTES, Lattice
 from starweave.operators.stage import materialize
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Frequent words that are sent to every task.
-HEAD_WORDS = 1 << 16
+#: Frequent words that are sent to every task, about.
+HEAD_WORDS = 1 << 18
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 1 << 19
 
@@ -113,8 +114,11 @@ def score_texts(docs: DataFrame, training: DataFrame, model_file: str, text: str
     below = log10(total + distinct + 1)
     lattice = fit_pieces(words, vocabulary_scores(model_file))
     end = log10(max(ends, 1)) - log10(max(total + distinct, 1))
+    # The count that about ``head_words`` words exceed; then only those leave their tasks.
+    rank = F.percentile_approx("times", max(0.0, 1 - head_words / max(distinct, 1)), 100_000)
+    least = words.agg(rank).first()[0] if distinct > head_words else 0
     head = {r[0]: (log10(r[1] + 1) - below, word_score(r[1], lattice.score(bytes(r[0]).decode()), total, distinct))
-            for r in words.orderBy(F.desc("times"), "word").limit(head_words).collect()}
+            for r in words.where(F.col("times") > least).collect()}
     head = {bytes(w): v for w, v in head.items()}
     held = spark.sparkContext.broadcast((head, lattice))
 
@@ -147,11 +151,14 @@ def score_texts(docs: DataFrame, training: DataFrame, model_file: str, text: str
 
     def rare(batches):
         for batch in batches:
-            row, word, times, seen = (c.to_pylist() for c in batch.columns)
-            scores = {w: word_score(c, held.value[1].score(w.decode()), total, distinct) for w, c in set(zip(word, seen))}
-            yield pa.RecordBatch.from_pydict({"_row": row, "known": [n if c else 0 for n, c in zip(times, seen)],
-                                              "base": [n * (log10(c + 1) - below) for n, c in zip(times, seen)],
-                                              "score": [n * scores[w] for w, n in zip(word, times)]})
+            row, word, here, seen = batch.columns
+            word, here, seen = word.dictionary_encode(), here.to_numpy(), seen.to_numpy()
+            places = word.indices.to_numpy()
+            first = np.unique(places, return_index=True)[1]
+            scores = np.array([word_score(c, held.value[1].score(w.decode()), total, distinct)
+                               for w, c in zip(word.dictionary.to_pylist(), seen[first].tolist())])
+            yield pa.RecordBatch.from_pydict({"_row": row, "known": np.where(seen > 0, here, 0), "base": here * (np.log10(seen + 1) - below),
+                                              "score": here * scores[places] if len(here) else np.zeros(0)})
 
     rest = first.select("_row", F.inline("_rest")).withColumnRenamed("times", "here").repartition("word")
     joined = rest.join(words, "word", "left").select("_row", "word", "here", F.coalesce("times", F.lit(0)).alias("times")).sortWithinPartitions("word")

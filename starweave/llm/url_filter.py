@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.llm.labelled import within_share
 from starweave.operators.stage import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -86,8 +87,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", sampl
     if len(counts) < 2:
         alike = float(next(iter(counts), 0.0))
         return urls.select(*kept(F.lit(alike > 0), F.lit(alike)))
-    share = min(1.0, sample_rows / sum(counts.values()))
-    chosen = labelled.where(F.pmod(F.xxhash64("_url"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    chosen = labelled.where(within_share(F.xxhash64("_url"), sample_rows, sum(counts.values())))
     fitting = materialize(lexical_features(chosen), "labelled-urls")
     rated, all_labelled = lexical_features(urls), lexical_features(labelled)
     for name in SUFFIXES:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
-from starweave.llm.labelled import sample_of_each_label
+from pyspark.sql import functions as F
+
+from starweave.llm.labelled import sample_of_each_label, within_share
 
 
 def test_every_label_has_its_share(spark):
@@ -19,3 +21,9 @@ def test_every_label_has_its_share(spark):
     assert sorted(rows) == sample_of_each_label(docs, most_chars=1_000_000)
     assert {label for _, label in sample_of_each_label(docs, most_chars=5_000)} == {"en", "fr", "is"}
     assert sample_of_each_label(docs.limit(0)) == []
+
+
+def test_the_smallest_share_is_not_nothing(spark):
+    keys = spark.sql("SELECT explode(array(-9223372036854775808L, -9223372036854775000L, 0L, 9223372036854775807L)) AS k")
+    many = lambda part, whole: keys.where(within_share(F.col("k"), part, whole)).count()
+    assert (many(1, 1 << 60), many(1, 1 << 40), many(51, 100), many(5, 5), many(9, 5)) == (1, 2, 3, 4, 4)
