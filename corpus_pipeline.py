@@ -21,13 +21,21 @@ from starweave.operators.stage import materialize
 from starweave.sources.files import read_table
 
 
+#: Share of a document's words that its language must have.
+LEAST_SHARE = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, whose language can't be told.
+    """Keep documents in which one language has at least half of the words.
 
-    If no document has a usable label, no language is known, and a text with letters stays.
+    Word by word labels tell it, so texts thrown together from several languages
+    go, as do those without a letter.  If no document has a usable label, no
+    language is known, and every text with letters stays.
     """
     found = identify_languages(docs, docs.where("lang is not null"))
-    return found.where((F.col("detected.language") != "und") | F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    is_unknown = F.col("detected.language") == "und"
+    kept = F.when(is_unknown, F.col("text").rlike(r"\p{L}")).otherwise(F.col("detected.score") >= LEAST_SHARE)
+    return found.where(kept).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
