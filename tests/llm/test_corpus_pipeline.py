@@ -20,3 +20,11 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     rows = [(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "été", None), (5, "", None), (6, "long " * 9000, "en")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 4, 6]
+
+
+def test_texts_of_no_main_language_go(spark):
+    words = {"en": "the house and green water", "fr": "être élève château où garçon", "de": "straße über größe jahr zwölf"}
+    learned = [(10 + i, f"{text} " * 20, lang) for i, (lang, text) in enumerate(words.items())]
+    mixed = " ".join(f"{text} " * 4 for text in words.values())
+    docs = spark.createDataFrame([*learned, (1, mixed, None), (2, words["fr"] + " " + words["fr"] + " the", None)], "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [2, 10, 11, 12]
