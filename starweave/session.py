@@ -7,13 +7,15 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall clock, adaptive execution with skew
-# splitting, and Arrow for the few pandas steps.
+# splitting, and Arrow for steps in Python, in batches bounded by bytes, since
+# ten thousand long texts would fill a task.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -41,7 +43,8 @@ def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options the jobs need on an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.execution.arrow.pyspark.enabled"):
+                "spark.sql.execution.arrow.pyspark.enabled",
+                "spark.sql.execution.arrow.maxBytesPerBatch"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
