@@ -57,7 +57,7 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENG
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            for begin, _, data, offsets in text_blocks(batch.column(1), 1 << 20):
+            for begin, _, data, offsets in text_blocks(batch.column(1), 1 << 18):
                 for text, first, last, key, kind in anchored_stretches(data, offsets, length):
                     yield pa.RecordBatch.from_pydict({
                         "row": batch.column(0).take(pa.array(text + begin)), "first": first.astype(np.int64),
