@@ -4,7 +4,8 @@ Every passage of ``length`` bytes contains an anchor: the short gram with the
 smallest hash, the first one if there are several.  Equal passages have equal
 anchors, so only stretches of text around equal anchors need to be compared.
 Equal stretches are counted before any bytes move; one of each kind is then
-sorted into a suffix array, where repeated passages are neighbours.
+sorted into a suffix array, where repeated passages are neighbours.  An anchor
+with too many different stretches for one array is split by the bytes beside it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import append_struct, text_blocks
-from starweave.llm.hashing import SpanHash
+from starweave.llm.hashing import SpanHash, mix
 from starweave.llm.suffixes import common_prefixes, suffix_array
 from starweave.operators.stage import materialize
 
@@ -25,14 +26,25 @@ STEP = (1 << 20) - (1 << 12)
 _PLACE = np.uint64((1 << 20) - 1)
 #: Bytes in one suffix array, about.
 SORT_BYTES = 256 << 10
-#: Different stretches around one anchor that one task sorts; beyond that passages are counted instead.
-MOST_KINDS = 20_000
+#: Bytes around one anchor that one suffix array takes; an anchor with more is split first.
+MOST_BYTES = 2 << 20
+#: Parts into which one step splits the places that a passage can have around its anchor.
+PARTS = 4
+
+
+def _gram(length: int) -> int:
+    """Bytes of an anchor."""
+    return max(1, length * 4 // 25)
+
+
+def _places(length: int) -> int:
+    """Places that an anchor can have in a passage."""
+    return length - _gram(length) + 1
 
 
 def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH):
     """Runs of passages with one anchor: text, first start, end of starts, anchor's hash, digest of the bytes."""
-    gram = max(1, length * 4 // 25)
-    wide = length - gram + 1
+    gram, wide = _gram(length), _places(length)
     for base in range(0, len(data) - length + 1, STEP):
         part = data[base:base + STEP + length - 1]
         hashed, at = SpanHash(part, lower=False), np.arange(len(part) - gram + 1)
@@ -54,16 +66,18 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENG
         yield own, first + base - offsets[own], last + base - offsets[own], grams[anchor[first]], hashed(first, last + length - 1)
 
 
-def _stretches(docs: DataFrame, length: int) -> DataFrame:
+def _stretches(texts: DataFrame, find) -> DataFrame:
+    """What ``find`` yields for blocks of ``texts`` (row, text), as a table."""
     def run(batches):
         for batch in batches:
             for begin, _, data, offsets in text_blocks(batch.column(1), 1 << 18):
-                for text, first, last, key, kind in anchored_stretches(data, offsets, length):
+                for text, first, last, key, kind in find(data, offsets):
                     yield pa.RecordBatch.from_pydict({
                         "row": batch.column(0).take(pa.array(text + begin)), "first": first.astype(np.int64),
                         "last": last.astype(np.int64), "key": key.view(np.int64), "kind": kind.view(np.int64)})
 
-    return docs.mapInArrow(run, "row bigint, first bigint, last bigint, key bigint, kind bigint")
+    row = texts.schema["row"].dataType.simpleString()
+    return texts.mapInArrow(run, f"row {row}, first bigint, last bigint, key bigint, kind bigint")
 
 
 def repeated_starts(stretches: list[bytes], length: int = LENGTH) -> list[list[tuple[int, int]]]:
@@ -110,23 +124,61 @@ def _sorted_ranges(pieces: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "key bigint, kind bigint, from bigint, to bigint"))
 
 
-def _counted_ranges(pieces: DataFrame, length: int) -> DataFrame:
-    """For anchors in too many different stretches: count every passage by its hash."""
-    def run(batches):
-        for batch in batches:
-            for key, kind, piece in zip(*(c.to_pylist() for c in batch.columns)):
-                at = np.arange(len(piece) - length + 1)
-                passage = SpanHash(np.frombuffer(piece, np.uint8), lower=False)(at, at + length)
-                yield pa.RecordBatch.from_pydict({"key": np.full(len(at), key), "kind": np.full(len(at), kind),
-                                                  "from": at, "passage": passage.view(np.int64)})
+def narrow_stretches(data: np.ndarray, offsets: np.ndarray, width: int, length: int = LENGTH):
+    """Parts of stretches whose passages begin at most ``width`` places apart, seen from the anchor.
+
+    Such passages share all but ``width - 1`` of their bytes, and these name the
+    part: equal passages stay together, and stretches that differ near the
+    anchor part ways.  Yields the same arrays as ``anchored_stretches``.
+    """
+    hashed, begin = SpanHash(data, lower=False), offsets[:-1]
+    size = np.diff(offsets) - length + 1
+    grams = begin[:, None] + np.arange(_places(length))
+    anchor = np.argmin(hashed(grams, grams + _gram(length)) & ~_PLACE, axis=1)
+    for part in range(-(-_places(length) // width)):
+        latest = anchor - part * width
+        earliest = latest - width + 1
+        first, last = np.maximum(earliest, 0), np.minimum(latest + 1, size)
+        own = np.flatnonzero(first < last)
+        at, first, last = begin[own], first[own], last[own]
+        shared = hashed(at + latest[own], at + earliest[own] + length)
+        yield own, first, last, mix(shared + np.uint64(part + 1)), hashed(at + first, at + last + length - 1)
+
+
+def _repeated_starts_of(texts: DataFrame, stretches: DataFrame, length: int, width: int, most_bytes: int) -> DataFrame:
+    """Ranges ``from``, ``to`` of starts in ``texts`` (row, text) whose passage also starts elsewhere.
+
+    Small tables are stored before they are joined to the stretches: only then
+    can Spark split the rows of a very common anchor over several tasks.
+    """
+    anchors = stretches.groupBy("key").agg(F.count("*").alias("times"), F.min("kind").alias("a"), F.max("kind").alias("b"))
+    shared = materialize(anchors.where("times > 1").select("key", (F.col("a") != F.col("b")).alias("mixed")), "shared-anchors")
+    repeated = materialize(stretches.join(shared, "key"), "repeated-stretches")
+    kinds = materialize(repeated.groupBy("key", "kind").agg(
+        F.count("*").alias("times"), F.min(F.struct("row", "first", "last")).alias("one"), F.first("mixed").alias("mixed")), "kinds")
+    found = kinds.where("times > 1").select("key", "kind", F.lit(0).cast("long").alias("from"), (F.col("one.last") - F.col("one.first")).alias("to"))
 
-    rows = pieces.select("key", "kind", "piece").mapInArrow(run, "key bigint, kind bigint, from bigint, passage bigint")
-    again = rows.groupBy("key", "passage").count().where("count > 1").drop("count")
-    return rows.join(again, ["key", "passage"]).select("key", "kind", "from", (F.col("from") + 1).alias("to"))
+    wanted = kinds.where("mixed").groupBy("one.row").agg(F.collect_list(F.struct("key", "kind", "one.first", "one.last")).alias("pieces"))
+    cut = F.transform("pieces", lambda p: F.struct(
+        p["key"].alias("key"), p["kind"].alias("kind"),
+        F.substring(F.col("text").cast("binary"), p["first"].cast("int") + 1, (p["last"] - p["first"]).cast("int") + length - 1).alias("piece")))
+    pieces = materialize(texts.join(wanted, "row").select(F.explode(cut).alias("p")).select("p.*"), "pieces")
+    crowded = materialize(pieces.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("size"))
+                          .where(F.col("size") > most_bytes).select("key"), "crowded-anchors")
+    if width == 1 or crowded.isEmpty():
+        found = found.union(_sorted_ranges(pieces, length))
+    else:
+        found = found.union(_sorted_ranges(pieces.join(crowded, "key", "left_anti"), length))
+        crowd = pieces.join(crowded, "key", "left_semi").select(F.struct("key", "kind").alias("row"), F.col("piece").alias("text"))
+        width = -(-width // PARTS)
+        narrow = materialize(_stretches(crowd, lambda data, offsets: narrow_stretches(data, offsets, width, length)), "narrow-stretches")
+        inside = _repeated_starts_of(crowd, narrow, length, width, most_bytes)
+        found = found.union(inside.select("row.key", "row.kind", "from", "to"))
+    return repeated.join(found, ["key", "kind"]).select("row", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))
 
 
 def remove_repeats(docs: DataFrame, identity: str = "doc_id", text: str = "text", into: str = "unique",
-                   length: int = LENGTH, most_kinds: int = MOST_KINDS) -> DataFrame:
+                   length: int = LENGTH, most_bytes: int = MOST_BYTES) -> DataFrame:
     """``docs`` with a struct ``into``: n_bytes, n_removed, n_spans and the kept bytes.
 
     Removed is every byte covered by a string of ``length`` bytes that also
@@ -136,25 +188,9 @@ def remove_repeats(docs: DataFrame, identity: str = "doc_id", text: str = "text"
     """
     row = F.xxhash64(identity, text)
     keyed = docs.select(row.alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    stretches = materialize(_stretches(keyed, length), "stretches")
-    anchors = stretches.groupBy("key").agg(F.count("*").alias("times"), F.min("kind").alias("a"), F.max("kind").alias("b"))
-    shared = anchors.where("times > 1").select("key", (F.col("a") != F.col("b")).alias("mixed"))
-    repeated = materialize(stretches.join(shared, "key"), "repeated-stretches")
-    kinds = materialize(repeated.groupBy("key", "kind").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "first", "last")).alias("one"), F.first("mixed").alias("mixed")), "kinds")
-    whole = kinds.where("times > 1").select("key", "kind", F.lit(0).cast("long").alias("from"), (F.col("one.last") - F.col("one.first")).alias("to"))
-
-    crowds = kinds.where("mixed").groupBy("key").count().where(F.col("count") > most_kinds).select("key", F.lit(True).alias("crowded"))
-    wanted = kinds.where("mixed").join(crowds, "key", "left").groupBy("one.row").agg(
-        F.collect_list(F.struct("key", "kind", "crowded", "one.first", "one.last")).alias("pieces"))
-    cut = F.transform("pieces", lambda p: F.struct(
-        p["key"].alias("key"), p["kind"].alias("kind"), p["crowded"].alias("crowded"),
-        F.substring(F.col("text").cast("binary"), p["first"].cast("int") + 1, (p["last"] - p["first"]).cast("int") + length - 1).alias("piece")))
-    pieces = materialize(keyed.join(wanted, "row").select(F.explode(cut).alias("p")).select("p.*"), "pieces")
-    partly = _sorted_ranges(pieces.where("crowded is null"), length).union(_counted_ranges(pieces.where("crowded"), length))
-
-    spans = repeated.join(whole.union(partly), ["key", "kind"]).groupBy("row").agg(
-        F.collect_list(F.struct((F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))).alias("_spans"))
+    stretches = materialize(_stretches(keyed, lambda data, offsets: anchored_stretches(data, offsets, length)), "stretches")
+    starts = _repeated_starts_of(keyed, stretches, length, _places(length), most_bytes)
+    spans = starts.groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
     spans = materialize(spans, "repeated-spans")
     marked = docs.drop("_row", "_spans").withColumn("_row", row).join(spans.withColumnRenamed("row", "_row"), "_row", "left")
 

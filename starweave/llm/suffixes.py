@@ -19,7 +19,14 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     rises = np.append(data[turn[:-1]] < data[turn[:-1] + 1], False)
     smaller = np.repeat(rises, np.diff(turn, prepend=-1))
     text = data.tobytes()
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: text[i:i + depth]), np.int64)
+    direct = np.flatnonzero(smaller)
+    # Buckets of the first two bytes are sorted one by one, since the sort holds ``depth`` bytes for each suffix.
+    pair = data[direct].astype(np.int64) << 8 | data[direct + 1]
+    in_buckets = np.argsort(pair, kind="stable")
+    direct, edges = direct[in_buckets], np.flatnonzero(np.diff(pair[in_buckets])) + 1
+    for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(direct)]):
+        if b - a > 1:
+            direct[a:b] = sorted(direct[a:b].tolist(), key=lambda i: text[i:i + depth])
 
     order = np.empty(size, np.int64)
     ends = np.cumsum(np.bincount(data, minlength=256))

@@ -32,9 +32,10 @@ def test_suffixes_are_sorted():
         assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize("most_kinds", [20_000, 1])
-def test_repeated_passages_are_removed(docs, rows, most_kinds):
-    found = {r.doc_id: r.unique for r in remove_repeats(docs, length=60, most_kinds=most_kinds).collect()}
+@pytest.mark.parametrize("most_bytes", [1 << 20, 1000, 1])
+def test_repeated_passages_are_removed(docs, rows, most_bytes):
+    """Also when anchors are split because one suffix array may not take all that surrounds them."""
+    found = {r.doc_id: r.unique for r in remove_repeats(docs, length=60, most_bytes=most_bytes).collect()}
     expected = without_repeats([t for _, t in rows], 60)
     assert {i: bytes(u.kept) for i, u in found.items()} == dict(enumerate(expected))
     assert all(u.n_bytes - u.n_removed == len(u.kept) for u in found.values())
