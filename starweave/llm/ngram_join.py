@@ -167,41 +167,45 @@ def similar_pairs(keys: np.ndarray, sets: list[np.ndarray], block: np.ndarray, p
     equal, all pairs are compared.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
-    index, root, links = defaultdict(list), list(range(len(sets))), []
-    across = len(set(block.tolist())) > 1
+    root, links, part = list(range(len(sets))), [], block.tolist()
+    across = len(set(part)) > 1
+    # Texts and places of each prefix token, by the component and block the texts had when they came.
+    index = defaultdict(lambda: defaultdict(list))
 
     def top(x: int) -> int:
         while root[x] != x:
             root[x] = x = root[root[x]]
         return x
 
+    def similar(own: np.ndarray, other: np.ndarray, least: int) -> bool:
+        n, m = len(own), len(other)
+        below = int(np.searchsorted(other, own[n // 2]))
+        if min(below, n // 2) + min(m - below, n - n // 2) < least:
+            return False
+        both = int((own[np.minimum(np.searchsorted(own, other), n - 1)] == other).sum())
+        return 100 * both >= percent * (n + m - both)
+
     for x in order.tolist():
         own, n = sets[x], len(sets[x])
-        prefix = own[:_prefix(n, percent)].tolist()
-        candidates, here = {}, top(x)
+        prefix, tried = own[:_prefix(n, percent)].tolist(), set()
         for place, token in enumerate(prefix):
-            for y, there in index[token]:
-                m = len(sets[y])
-                if y in candidates or 100 * m < percent * n or across and block[x] == block[y]:
+            for (component, theirs), group in index[token].items():
+                if across and theirs == part[x] or top(component) == top(x):
                     continue
-                least = -(-percent * (n + m) // (100 + percent))
-                if min(place, there) + min(n - place, m - there) >= least and top(y) != here:
-                    candidates[y] = least
-        middle = own[n // 2]
-        for y, least in candidates.items():
-            other, m = sets[y], len(sets[y])
-            if top(y) == here:
-                continue
-            below = int(np.searchsorted(other, middle))
-            if min(below, n // 2) + min(m - below, n - n // 2) < least:
-                continue
-            at = np.minimum(np.searchsorted(own, other), n - 1)
-            both = int((own[at] == other).sum())
-            if 100 * both >= percent * (n + m - both):
-                links.append((int(keys[x]), int(keys[y])))
-                root[top(y)] = here
+                for y, there in reversed(group):
+                    m = len(sets[y])
+                    if 100 * m < percent * n:
+                        break  # Those before are shorter still.
+                    least = -(-percent * (n + m) // (100 + percent))
+                    if y in tried or min(place, there) + min(n - place, m - there) < least:
+                        continue
+                    tried.add(y)
+                    if similar(own, sets[y], least):
+                        links.append((int(keys[x]), int(keys[y])))
+                        root[top(x)] = top(y)
+                        break
         for place, token in enumerate(prefix):
-            index[token].append((x, place))
+            index[token][top(x), part[x]].append((x, place))
     return links
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave.llm.decontaminate import find_passages
-from starweave.llm.ngram_join import near_duplicates
+from starweave.llm.ngram_join import near_duplicates, similar_pairs
 from starweave.llm.quality_rules import apply_quality_rules, measure_texts
 from starweave.llm.suffix_dedup import remove_repeats
 from starweave.llm.suffixes import suffix_array
@@ -46,6 +46,25 @@ def test_near_duplicates_share_a_component(docs, rows):
     assert found == dict(enumerate(near_duplicate_roots([t for _, t in rows])))
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+@pytest.mark.parametrize("seed", range(20))
+def test_links_connect_all_similar_sets(seed, blocks):
+    rng = np.random.default_rng(seed)
+    bases = [rng.choice(60, 25, replace=False) for _ in range(3)]
+    sets = [np.unique(np.append(base[rng.random(25) < 0.9], rng.choice(60, 2))).astype(np.uint64) for base in bases for _ in range(12)]
+    block = rng.integers(0, blocks, len(sets))
+
+    def groups(links):
+        root = list(range(len(sets)))
+        for a, b in links:
+            root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+        return root
+
+    every = [(i, j) for i in range(len(sets)) for j in range(i) if blocks == 1 or block[i] != block[j]]
+    alike = [(i, j) for i, j in every if 4 * len(np.intersect1d(sets[i], sets[j])) >= 3 * len(np.union1d(sets[i], sets[j]))]
+    assert alike and groups(similar_pairs(np.arange(len(sets)), sets, block)) == groups(alike)
+
+
 def test_benchmark_passages_are_found(spark, docs, rows):
     words = rows[3][1].split(" ")
     items = [("b", " ".join(words[:14]).upper()), ("a", "One, two; three!"), ("none", None), ("blank", " .,"), ("c", rows[5][1][-90:])]
