@@ -57,31 +57,41 @@ def ngram_sets(array: pa.Array, ngram: int = NGRAM):
                 yield mix(np.array([np.sum(word[a:b] * steps[:b - a])], np.uint64)) if b > a else np.zeros(0, np.uint64)
 
 
+def _key(found: np.ndarray) -> int:
+    """One number for a whole set."""
+    return int(mix(np.array([found.sum(dtype=np.uint64)]))[0].astype(np.int64))
+
+
+def _named(docs: DataFrame, identity: str, text: str) -> DataFrame:
+    """Id, hash of the text, and text; id and hash name a text even where ids repeat or are null."""
+    return docs.select(F.col(identity).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
+
+
 def _scan(docs: DataFrame, identity: str, text: str, ngram: int) -> DataFrame:
-    """Id, set key and set size of each text; and rows with parts of each task's n-gram counts."""
-    names = ["id", "key", "size", "part", "counts"]
+    """Id, text hash, set key and set size of each text; and rows with parts of each task's n-gram counts."""
+    names = ["id", "print", "key", "size", "part", "counts"]
     kind = StructType([StructField("id", docs.schema[identity].dataType)])
-    for name, of in (("key", "long"), ("size", "long"), ("part", "integer"), ("counts", "binary")):
+    for name, of in (("print", "long"), ("key", "long"), ("size", "long"), ("part", "integer"), ("counts", "binary")):
         kind = kind.add(name, of)
 
     def run(batches):
         counts, filled = np.zeros(COUNTERS, np.uint32), False
         for batch in batches:
             keys, sizes = [], []
-            for found in ngram_sets(texts(batch, text), ngram):
-                keys.append(int(mix(np.array([found.sum(dtype=np.uint64)]))[0].astype(np.int64)))
+            for found in ngram_sets(texts(batch, "text"), ngram):
+                keys.append(_key(found))
                 sizes.append(len(found))
                 np.add.at(counts, (found >> np.uint64(42)).astype(np.int64), 1)
             filled = filled or bool(keys)
             none = pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(identity), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), *none], names=names)
-            id_type = batch.column(identity).type
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("print"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), *none], names=names)
+            id_type = batch.column("id").type
         for part in range(PARTS if filled else 0):
             own = zlib.compress(counts[part * _PART:(part + 1) * _PART].tobytes(), 1)
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, id_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, id_type), *[pa.nulls(1, pa.int64())] * 3,
                                               pa.array([part], pa.int32()), pa.array([own], pa.binary())], names=names)
 
-    return docs.select(identity, text).mapInArrow(run, kind)
+    return _named(docs, identity, text).mapInArrow(run, kind)
 
 
 def _levels(scanned: DataFrame) -> np.ndarray:
@@ -121,7 +131,7 @@ def _postings(docs: DataFrame, levels, text: str, ngram: int, percent: int) -> D
         for batch in batches:
             tokens, keys, places = [], [], []
             for found in ngram_sets(texts(batch, text), ngram):
-                key = int(mix(np.array([found.sum(dtype=np.uint64)]))[0].astype(np.int64))
+                key = _key(found)
                 if len(found) and key not in seen:
                     seen.add(key)
                     first = _rare_first(found, levels.value)[:_prefix(len(found), percent)]
@@ -216,10 +226,12 @@ def near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str = "text
     Texts are linked when their sets' Jaccard similarity is ``percent`` or
     more; component_id is the smallest id that links lead to.  Null, empty and
     blank texts have no n-grams and no links.  Equal texts are always linked.
+    Ids may repeat or be null: each row is linked by its own text, and
+    component_id is null only where no linked row has an id.
     """
     spark = docs.sparkSession
     scanned = materialize(_scan(docs, identity, text, ngram), "ngram-counts")
-    members = scanned.where("part is null").select("id", "key", "size")
+    members = scanned.where("part is null").select("id", "print", "key", "size")
     levels = spark.sparkContext.broadcast(_levels(scanned))
     token = Window.partitionBy("token", "salt")
     shared = (_postings(docs, levels, text, ngram, percent)
@@ -239,19 +251,25 @@ def near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str = "text
 
 def _verify(docs, members, near, levels, identity, text, ngram, percent) -> DataFrame:
     """Links between the texts of each neighbourhood; large ones are compared block by block."""
-    chosen = (members.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("size").alias("size"))
-              .join(near, F.col("key") == near["node"]).select("key", "id", "size", F.col("root").alias("near")))
+    chosen = (members.where("size > 0").groupBy("key").agg(F.min(F.struct("print", "id")).alias("one"), F.first("size").alias("size"))
+              .join(near, F.col("key") == near["node"]).select("key", "one", "size", F.col("root").alias("near")))
     chosen = materialize(chosen, "neighbourhoods")
     blocks = chosen.groupBy("near").agg(F.ceil(F.sum("size") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
-    chosen = chosen.join(blocks, "near").select("near", "key", "blocks", F.col("id").alias("_id"))
+    chosen = chosen.join(blocks, "near").select("near", "key", "blocks", "one")
 
     def sets(batches):
+        seen = set()
         for batch in batches:
+            # Repeated rows have one id and one text; the first of them is enough.
+            new = [not (key in seen or seen.add(key)) for key in batch.column("key").to_pylist()]
+            batch = batch.filter(pa.array(new, pa.bool_()))
             found = [_rare_first(s, levels.value).tobytes() for s in ngram_sets(texts(batch, "text"), ngram)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())], names=["near", "key", "blocks", "tokens"])
 
     # The chosen ids grow with the texts, so this join is a shuffled one at every size.
-    rows = docs.select(F.col(identity).alias("_id"), F.col(text).alias("text")).join(chosen.hint("merge"), "_id").select("near", "key", "blocks", "text")
+    named = _named(docs, identity, text)
+    same = (named["print"] == chosen["one.print"]) & named["id"].eqNullSafe(chosen["one.id"])
+    rows = named.join(chosen.hint("merge"), same).select("near", "key", "blocks", "text")
     rows = rows.mapInArrow(sets, "near bigint, key bigint, blocks int, tokens binary")
     own = F.pmod(F.xxhash64("key"), F.col("blocks").cast("bigint")).cast("int")
     # Every two blocks meet once; a block meets itself together with no other.

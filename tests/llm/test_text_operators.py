@@ -65,6 +65,15 @@ def test_links_connect_all_similar_sets(seed, blocks):
     assert alike and groups(similar_pairs(np.arange(len(sets)), sets, block)) == groups(alike)
 
 
+def test_rows_are_linked_by_their_own_text_whatever_their_ids(spark):
+    words = [f"word{i}" for i in range(200)]
+    first, near, other = " ".join(words), " ".join(words[:-1]), " ".join(reversed(words))
+    rows = [(None, first), (None, near), (None, near), (7, other), (7, first + " end"), (7, other), (3, other + " end"), (9, "alone")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found) == [
+        (0, 195, 7), (0, 195, 7), (0, 196, 7), (3, 197, 3), (7, 196, 3), (7, 196, 3), (7, 197, 7), (9, 1, 9)]
+
+
 def test_benchmark_passages_are_found(spark, docs, rows):
     words = rows[3][1].split(" ")
     items = [("b", " ".join(words[:14]).upper()), ("a", "One, two; three!"), ("none", None), ("blank", " .,"), ("c", rows[5][1][-90:])]
