@@ -113,3 +113,13 @@ def test_stored_models_score_like_the_fitted_ones(spark, kept, scratch):
 def test_metrics_of_no_rows_are_null(spark):
     scored = spark.createDataFrame([], "is_credit_card int, probability double, total_amount double, predicted_amount double")
     assert set(md.payment_metrics(scored).first()) == set(md.fare_metrics(scored).first()) == {None}
+
+
+def test_unseen_zones_and_missing_distances_score_as_stated(spark):
+    # Made-up trips: 3 plus 2 a mile, and 4 more from zone 2; zone 1 is the most frequent.
+    columns = "total_amount double, trip_distance double, pickup_location_id int, dropoff_location_id int, pickup_hour int, pickup_day int, is_eval boolean"
+    trips = [(3 + 2.0 * d + 4 * (zone == 2), float(d), zone, 7, d % 24, d % 7 + 1, False) for d in range(1, 41) for zone in (1, 1, 2)]
+    model = md.train_fare_model(spark.createDataFrame(trips, columns))
+    new = [(0.0, 10.0, 1, 7, 5, 3, True), (0.0, 10.0, 2, 7, 5, 3, True), (0.0, 10.0, 99, 88, 5, 3, True), (0.0, None, 99, 7, 5, 3, True)]
+    scored = md.predict_fare(model, spark.createDataFrame(new, columns)).select("predicted_amount").collect()
+    assert [r.predicted_amount for r in scored] == pytest.approx([23, 27, 23, 44])
