@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.llm import ngram_join
 from starweave.llm.decontaminate import find_passages
 from starweave.llm.ngram_join import near_duplicates, similar_pairs
 from starweave.llm.quality_rules import apply_quality_rules, measure_texts
@@ -46,6 +47,22 @@ def test_near_duplicates_share_a_component(docs, rows):
     assert found == dict(enumerate(near_duplicate_roots([t for _, t in rows])))
 
 
+def test_similar_texts_are_found_whatever_the_order_of_ngrams(docs, rows, monkeypatch):
+    """Many near copies share frequent n-grams; a sketch too small for its texts can't tell which are frequent."""
+    monkeypatch.setattr(ngram_join, "PAIRWISE", 3)
+    monkeypatch.setattr(ngram_join, "_levels", lambda scanned: np.zeros(ngram_join.COUNTERS, np.uint8))
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == dict(enumerate(near_duplicate_roots([t for _, t in rows])))
+
+
+@pytest.mark.parametrize("shared, connected", [(1, 0), (2, 0), (25, 40)])
+def test_a_common_phrase_does_not_make_texts_candidates(spark, shared, connected):
+    """Forty texts of 100 n-grams have the same ``shared`` n-grams in their prefixes."""
+    rows = [(token, key, place + (100 << 32)) for key in range(40) for place, token in enumerate(range(shared))]
+    edges = ngram_join._candidates(spark.createDataFrame(rows, "token long, key long, at long"), 75).where("a <> b").collect()
+    assert len({end for edge in edges for end in edge}) == connected
+
+
 @pytest.mark.parametrize("blocks", [1, 2])
 @pytest.mark.parametrize("seed", range(20))
 def test_links_connect_all_similar_sets(seed, blocks):
