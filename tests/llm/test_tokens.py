@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from starweave.llm.tokens import Encoder
+from starweave.llm.tokens import Encoder, shared_encoder
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 
@@ -27,3 +27,9 @@ def test_very_long_runs_are_encoded():
         for text in (f"a{gap}b", gap, f"{gap}'s", f"one{gap}", f"a{gap}<|endoftext|>{gap}{gap[:9]}é"):
             assert own.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
     assert len(own.encode("a" + " " * 1_500_000 + "b")) == 1_500_001
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of vocabularies")
+def test_tasks_of_a_process_share_one_encoder():
+    ranks = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
+    assert shared_encoder(ranks) is shared_encoder(ranks)
